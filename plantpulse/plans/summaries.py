@@ -217,3 +217,113 @@ def watch_list_reports(spark: SparkSession, folder: str) -> DataFrame:
     return list_reports(filled).select(
         "list_name", "pos", "device_id", *metrics.TOTALS, "log_count", "mean_temperature", "share"
     )
+
+
+# DuckDB SQL stating what the jobs return, used to check them.
+_TOTALS_SQL = common.LISTED_BASE_SQL + """
+SELECT device_id, CAST(sum(<measure>) AS DECIMAL(28,4)) AS <total> FROM listed_counted GROUP BY device_id"""
+PRODUCTION_TOTALS_SQL = _TOTALS_SQL.replace("<measure>", "produced").replace("<total>", "produced_total")
+ANOMALY_TOTALS_SQL = _TOTALS_SQL.replace("<measure>", "anomalies").replace("<total>", "anomaly_total")
+TEMPERATURE_TOTALS_SQL = _TOTALS_SQL.replace("<measure>", "temperature").replace("<total>", "temperature_total")
+LOG_COUNTS_SQL = f"""WITH {common.TOPIC_LINES_SQL},
+{common.DEFAULT_DEVICES_SQL}
+SELECT split_part(line, ',', 1) AS device_id, count(*) AS log_count
+FROM topic_lines JOIN default_devices ON split_part(line, ',', 1) = default_devices.device_id
+GROUP BY 1"""
+DEVICE_SUMMARY_SQL = common.LISTED_BASE_SQL + """
+SELECT device_id, produced_total, anomaly_total, temperature_total, log_count,
+       CAST(temperature_total AS DOUBLE) / NULLIF(log_count, 0) AS mean_temperature
+FROM listed_filled"""
+MEAN_TEMPERATURE_SQL = common.LISTED_BASE_SQL + """
+SELECT device_id,
+       CAST(temperature_total AS DOUBLE) / NULLIF(log_count, 0) AS mean_exact,
+       CAST(trunc(temperature_total) AS DOUBLE) / NULLIF(log_count, 0) AS mean_truncated,
+       CAST(floor(CAST(trunc(temperature_total) AS DOUBLE) / NULLIF(log_count, 0)) AS BIGINT) AS mean_integer
+FROM listed_filled"""
+FILL_DEVICES_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+devices AS (SELECT pos, device_id FROM watch_lists WHERE list_name = 'line-b'),
+totals AS (
+  SELECT device_id, sum(produced) AS p, sum(anomalies) AS a, sum(temperature) AS t, count(*) AS n
+  FROM topic_readings WHERE device_id IN (SELECT device_id FROM devices)
+    AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL
+  GROUP BY device_id)
+SELECT pos, device_id,
+       CAST(coalesce(p, 0) AS DECIMAL(28,4)) AS produced_total,
+       CAST(coalesce(a, 0) AS DECIMAL(28,4)) AS anomaly_total,
+       CAST(coalesce(t, 0) AS DECIMAL(28,4)) AS temperature_total,
+       CAST(coalesce(n, 0) AS BIGINT) AS log_count,
+       CAST(t AS DOUBLE) / NULLIF(n, 0) AS mean_temperature
+FROM devices LEFT JOIN totals USING (device_id)"""
+FLEET_SUMMARY_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.FLEET_COUNTED_SQL}
+SELECT device_id,
+       CAST(sum(produced) AS DECIMAL(28,4)) AS produced_total,
+       CAST(sum(anomalies) AS DECIMAL(28,4)) AS anomaly_total,
+       CAST(sum(temperature) AS DECIMAL(28,4)) AS temperature_total,
+       count(*) AS log_count,
+       CAST(sum(temperature) AS DOUBLE) / count(*) AS mean_temperature
+FROM fleet_counted GROUP BY device_id"""
+_FILLED_FROM_SQL = """
+SELECT d.device_id,
+       CAST(coalesce(p, 0) AS DECIMAL(28,4)) AS produced_total,
+       CAST(coalesce(a, 0) AS DECIMAL(28,4)) AS anomaly_total,
+       CAST(coalesce(t, 0) AS DECIMAL(28,4)) AS temperature_total,
+       CAST(coalesce(n, 0) AS BIGINT) AS log_count,
+       CAST(t AS DOUBLE) / NULLIF(n, 0) AS mean_temperature
+FROM default_devices d LEFT JOIN (
+  SELECT device_id, sum(produced) AS p, sum(anomalies) AS a, sum(temperature) AS t, count(*) AS n
+  FROM rows GROUP BY device_id) USING (device_id)"""
+ARCHIVE_SUMMARY_SQL = f"""WITH {common.DEFAULT_DEVICES_SQL},
+rows AS (
+  SELECT device_id, produced, anomalies, temperature FROM reading_archive
+  WHERE device_id IN (SELECT device_id FROM default_devices)
+    AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL)""" + _FILLED_FROM_SQL
+SPOOL_SUMMARY_SQL = f"""WITH {common.SPOOL_READINGS_SQL},
+{common.DEFAULT_DEVICES_SQL},
+rows AS (
+  SELECT device_id, produced, anomalies, temperature FROM spool_readings
+  WHERE device_id IN (SELECT device_id FROM default_devices)
+    AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL)""" + _FILLED_FROM_SQL
+COMBINED_SUMMARY_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.SPOOL_READINGS_SQL},
+{common.DEFAULT_DEVICES_SQL},
+rows AS (
+  SELECT device_id, produced, anomalies, temperature FROM (
+    SELECT device_id, produced, anomalies, temperature FROM topic_readings
+    UNION ALL SELECT device_id, produced, anomalies, temperature FROM spool_readings
+    UNION ALL SELECT device_id, produced, anomalies, temperature FROM reading_archive)
+  WHERE device_id IN (SELECT device_id FROM default_devices)
+    AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL)""" + _FILLED_FROM_SQL
+MERGE_SUMMARIES_SQL = common.LISTED_BASE_SQL + r""",
+stored AS (
+  SELECT key, """ + common.MEASURE_SQL.replace("DECIMAL(18,4)", "DECIMAL(28,4)").format(x="value") + """ AS v FROM counter_store)
+SELECT f.device_id,
+       CAST(f.produced_total + coalesce((SELECT v FROM stored WHERE key = 'DEVICE_' || f.device_id), 0) AS DECIMAL(28,4)) AS produced_total,
+       CAST(f.anomaly_total + coalesce((SELECT v FROM stored WHERE key = 'DEVICE_' || f.device_id || '_INVALID'), 0) AS DECIMAL(28,4)) AS anomaly_total,
+       CAST(f.temperature_total + coalesce((SELECT v FROM stored WHERE key = 'DEVICE_' || f.device_id || '_T'), 0) AS DECIMAL(28,4)) AS temperature_total,
+       CAST(f.log_count + coalesce(CAST(trunc((SELECT v FROM stored WHERE key = 'DEVICE_' || f.device_id || '_C')) AS BIGINT), 0) AS BIGINT) AS log_count
+FROM listed_filled f"""
+DAILY_DEVICE_TOTALS_SQL = common.LISTED_BASE_SQL + """
+SELECT device_id, CAST(event_time AS DATE) AS event_date,
+       CAST(sum(produced) AS DECIMAL(28,4)) AS produced_total,
+       CAST(sum(anomalies) AS DECIMAL(28,4)) AS anomaly_total,
+       CAST(sum(temperature) AS DECIMAL(28,4)) AS temperature_total,
+       count(*) AS log_count,
+       CAST(sum(temperature) AS DOUBLE) / count(*) AS mean_temperature
+FROM listed_counted GROUP BY device_id, CAST(event_time AS DATE)"""
+WATCH_LIST_REPORTS_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+totals AS (
+  SELECT device_id, sum(produced) AS p, sum(anomalies) AS a, sum(temperature) AS t, count(*) AS n
+  FROM topic_readings WHERE device_id IN (SELECT device_id FROM watch_lists)
+    AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL
+  GROUP BY device_id),
+rows AS (
+  SELECT w.list_name, w.pos, w.device_id,
+         CAST(coalesce(p, 0) AS DECIMAL(28,4)) AS produced_total,
+         CAST(coalesce(a, 0) AS DECIMAL(28,4)) AS anomaly_total,
+         CAST(coalesce(t, 0) AS DECIMAL(28,4)) AS temperature_total,
+         CAST(coalesce(n, 0) AS BIGINT) AS log_count
+  FROM watch_lists w LEFT JOIN totals USING (device_id))
+SELECT *, CAST(temperature_total AS DOUBLE) / NULLIF(log_count, 0) AS mean_temperature,
+       CAST(produced_total AS DOUBLE) / NULLIF(CAST(sum(produced_total) OVER (PARTITION BY list_name) AS DOUBLE), 0) AS share
+FROM rows"""
