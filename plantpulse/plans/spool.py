@@ -63,3 +63,54 @@ def log_export(spark: SparkSession, folder: str, export_dir: str | None = None)
     target = export_dir or run_dir(spark, "log_export")
     write_logs(read_table(spark, folder, "reading_archive"), target)
     return read_exported_logs(spark, target)
+
+
+# DuckDB SQL stating what the jobs return, used to check them.
+SPOOL_FILE_INVENTORY_SQL = r"""SELECT source_file, max(file_modified_at) AS file_modified_at, count(*) AS line_count,
+       count(DISTINCT value) AS distinct_lines,
+       CAST(count(*) FILTER (WHERE regexp_full_match(value, '[\x00-\x20]*')) AS BIGINT) AS blank_lines
+FROM spool_lines GROUP BY source_file"""
+SPOOL_DUPLICATE_FILES_SQL = """WITH files AS (
+  SELECT source_file, max(file_modified_at) AS modified, count(*) AS line_count,
+         list(value ORDER BY value) AS content
+  FROM spool_lines GROUP BY source_file),
+ranked AS (
+  SELECT *, first_value(source_file) OVER (PARTITION BY content ORDER BY modified, source_file) AS original,
+         row_number() OVER (PARTITION BY content ORDER BY modified, source_file) AS rn
+  FROM files)
+SELECT source_file, original, line_count FROM ranked WHERE rn > 1"""
+_QUALITY_SQL = r"""CASE WHEN line IS NULL THEN 'null'
+       WHEN regexp_full_match(line, '[\x00-\x20]*') THEN 'blank'
+       WHEN field_count >= 20 AND regexp_full_match(device_id, '[0-9]+') AND produced IS NOT NULL
+            AND anomalies IS NOT NULL AND temperature IS NOT NULL THEN 'well_formed'
+       ELSE 'malformed' END"""
+LINE_QUALITY_REPORT_SQL = (
+    "WITH "
+    + common.TOPIC_READINGS_SQL.replace("FROM topic_messages WHERE value IS NOT NULL", "FROM topic_messages")
+    + ",\n"
+    + common.SPOOL_READINGS_SQL
+    + """,
+classes AS (
+  SELECT 'topic' AS source, """ + _QUALITY_SQL + """ AS quality FROM topic_readings
+  UNION ALL
+  SELECT 'spool', """ + _QUALITY_SQL + """ FROM spool_readings),
+counts AS (SELECT source, quality, count(*) AS lines FROM classes GROUP BY 1, 2)
+SELECT source, quality, lines, CAST(lines AS DOUBLE) / sum(lines) OVER (PARTITION BY source) AS share FROM counts"""
+)
+SILENT_WATCHED_DEVICES_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.SPOOL_READINGS_SQL},
+usable AS (
+  SELECT device_id FROM topic_readings WHERE produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL
+  UNION
+  SELECT device_id FROM spool_readings WHERE produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL)
+SELECT list_name, pos, device_id FROM watch_lists WHERE device_id NOT IN (SELECT device_id FROM usable)"""
+_PLAIN_SQL = r"regexp_replace(regexp_replace(CAST({x} AS VARCHAR), '0+$', ''), '\.$', '')"
+_ONE_DECIMAL_SQL = r"regexp_replace(CAST({x} AS VARCHAR), '(\.[0-9])([0-9]*?)0+$', '\1\2')"
+_LINE_SQL = "concat_ws(',', " + ", ".join(
+    [f"coalesce({c}, '')" for c in ("device_id", "attr_1", "attr_2")]
+    + [f"coalesce({_PLAIN_SQL.replace('{x}', c)}, '')" for c in ("produced", "anomalies")]
+    + [f"coalesce({_ONE_DECIMAL_SQL.replace('{x}', c)}, '')" for c in ["temperature"] + [f"sensor_{i:02d}" for i in range(1, 14)]]
+    + ["coalesce(strftime(event_time, '%Y-%m-%d %H:%M:00'), '')"]
+) + ")"
+FORMAT_READINGS_SQL = f"SELECT {_LINE_SQL} AS line FROM reading_archive"
+LOG_EXPORT_SQL = f"SELECT device_id, {_LINE_SQL} AS line FROM reading_archive"

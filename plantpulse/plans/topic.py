@@ -125,3 +125,73 @@ def late_line_report(spark: SparkSession, folder: str, max_lag_seconds: int = 36
 def line_sample_audit(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible random sample of topic messages for manual checks."""
     return sample_messages(common.messages(spark, folder), fraction, seed)
+
+
+# DuckDB SQL stating what the jobs return, used to check them.
+DECODE_MESSAGES_SQL = f"""WITH {common.TOPIC_LINES_SQL}
+SELECT topic, "partition", "offset", line FROM topic_lines"""
+FILTER_DEVICES_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.DEFAULT_DEVICES_SQL}
+SELECT topic, "partition", "offset", device_id, produced, anomalies, temperature
+FROM topic_readings WHERE device_id IN (SELECT device_id FROM default_devices)"""
+MALFORMED_LINES_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.DEFAULT_DEVICES_SQL}
+SELECT topic, "partition", "offset", device_id, line,
+  CASE WHEN field_count <= 3 THEN 'produced missing' WHEN produced IS NULL THEN 'produced invalid'
+       WHEN field_count <= 4 THEN 'anomalies missing' WHEN anomalies IS NULL THEN 'anomalies invalid'
+       WHEN field_count <= 5 THEN 'temperature missing' ELSE 'temperature invalid' END AS reason
+FROM topic_readings WHERE device_id IN (SELECT device_id FROM default_devices)
+  AND (produced IS NULL OR anomalies IS NULL OR temperature IS NULL)"""
+NEXT_OFFSETS_SQL = """SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") + 1 AS next_offset,
+       count(*) AS message_count
+FROM topic_messages GROUP BY topic, "partition\""""
+COMMITTED_OFFSETS_SQL = """WITH c AS (SELECT DISTINCT * FROM offset_commits),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at DESC, next_offset DESC) AS rn,
+         count(*) OVER (PARTITION BY group_id, topic, "partition") AS commit_count
+  FROM c)
+SELECT group_id, topic, "partition", next_offset, committed_at, commit_count FROM ranked WHERE rn = 1"""
+_STARTS_SQL = """ends AS (
+  SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS next_offset FROM topic_messages GROUP BY 1, 2),
+current AS (
+  SELECT group_id, topic, "partition", next_offset AS committed FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at DESC, next_offset DESC) AS rn
+    FROM offset_commits) WHERE rn = 1)"""
+START_POSITIONS_SQL = f"""WITH {_STARTS_SQL}
+SELECT e.topic, e."partition", c.committed,
+       CASE WHEN c.committed BETWEEN e.earliest AND e.next_offset THEN c.committed ELSE e.earliest END AS start_offset,
+       CASE WHEN c.committed BETWEEN e.earliest AND e.next_offset THEN 'committed' ELSE 'earliest' END AS source
+FROM ends e LEFT JOIN (SELECT * FROM current WHERE group_id = 'telemetry-metrics') c USING (topic, "partition")"""
+CONSUMER_LAG_SQL = f"""WITH {_STARTS_SQL},
+starts AS (
+  SELECT g.group_id, e.topic, e."partition", e.next_offset AS end_offset,
+         CASE WHEN c.committed BETWEEN e.earliest AND e.next_offset THEN c.committed ELSE e.earliest END AS start_offset
+  FROM (SELECT DISTINCT group_id FROM offset_commits) g CROSS JOIN ends e
+  LEFT JOIN current c ON c.group_id = g.group_id AND c.topic = e.topic AND c."partition" = e."partition")
+SELECT s.group_id, s.topic, s."partition", s.start_offset, s.end_offset, s.end_offset - s.start_offset AS lag,
+       (SELECT count(*) FROM topic_messages m WHERE m.topic = s.topic AND m."partition" = s."partition"
+          AND m."offset" >= s.start_offset) AS pending_messages
+FROM starts s"""
+PARTITION_SKEW_REPORT_SQL = """WITH per_key AS (
+  SELECT topic, "partition", "key", count(*) AS n FROM topic_messages GROUP BY 1, 2, 3),
+top AS (
+  SELECT topic, "partition", "key" AS top_key, n AS top_key_messages FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY n DESC, "key" ASC) AS rn
+    FROM per_key WHERE "key" IS NOT NULL) WHERE rn = 1),
+parts AS (
+  SELECT topic, "partition", sum(n) AS messages, coalesce(sum(n) FILTER (WHERE "key" IS NOT NULL), 0) AS keyed,
+         count(*) FILTER (WHERE "key" IS NOT NULL) AS distinct_keys
+  FROM per_key GROUP BY 1, 2)
+SELECT p.topic, p."partition", CAST(p.messages AS BIGINT) AS messages, CAST(p.keyed AS BIGINT) AS keyed, p.distinct_keys,
+       t.top_key, t.top_key_messages, CAST(t.top_key_messages AS DOUBLE) / p.messages AS top_key_share,
+       CAST(p.messages AS DOUBLE) / sum(p.messages) OVER (PARTITION BY p.topic) AS share_of_topic
+FROM parts p LEFT JOIN top t USING (topic, "partition")"""
+REPEATED_LINE_REPORT_SQL = f"""WITH {common.TOPIC_LINES_SQL}
+SELECT line, count(*) AS copies, min("timestamp") AS first_appended, max("timestamp") AS last_appended,
+       count(DISTINCT (topic, "partition")) AS partitions
+FROM topic_lines GROUP BY line HAVING count(*) >= 2"""
+LATE_LINE_REPORT_SQL = f"""WITH {common.TOPIC_READINGS_SQL}
+SELECT topic, "partition", "offset", device_id, event_time, "timestamp" AS appended_at,
+       CAST(floor((epoch_us("timestamp") - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds
+FROM topic_readings
+WHERE event_time IS NOT NULL AND epoch_us("timestamp") - epoch_us(event_time) > CAST(3600000000 AS BIGINT)"""

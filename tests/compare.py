@@ -46,6 +46,19 @@ def _norm(value):
     return value
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    """Rows equal up to a last-digit difference in floating-point columns."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
@@ -67,7 +80,7 @@ def diff(spark_result, duck_result, limit: int = 5) -> str:
     d_cols, d_rows = duck_result
     if s_cols != d_cols:
         return f"columns differ: spark {s_cols} duckdb {d_cols}"
-    if s_rows == d_rows:
+    if s_rows == d_rows or (len(s_rows) == len(d_rows) and all(_close(a, b) for a, b in zip(s_rows, d_rows))):
         return ""
     s_set, d_set = set(s_rows), set(d_rows)
     only_s = [r for r in s_rows if r not in d_set][:limit]
