@@ -6,25 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions import float32_measure, truncate_whole
+from plantpulse.operators.readings import has_measures
 from plantpulse.schema import TOTAL_SQL
 
 TOTALS = ["produced_total", "anomaly_total", "temperature_total"]
 
 
 def summarize(readings: DataFrame, keys: list[str] | tuple[str, ...] = ("device_id",)) -> DataFrame:
-    """Sum fields 3, 4, 5 and count lines per key.
+    """Sum fields 3, 4, 5 and count lines per key, over lines whose three measures are valid.
+
+    Lines with a missing or invalid measure are skipped inside the aggregate
+    rather than by a filter: a filter would be pushed below the parsing
+    projection and parse every measure twice. A key whose lines are all
+    invalid gets null sums and a count of 0 (see :func:`with_lines`).
 
     A partial aggregate runs before the shuffle, so a device that sends a
     large share of all lines still moves one row per task.
     """
+    valid = has_measures()
     return readings.groupBy(*keys).agg(
-        F.sum("produced").cast(TOTAL_SQL).alias("produced_total"),
-        F.sum("anomalies").cast(TOTAL_SQL).alias("anomaly_total"),
-        F.sum("temperature").cast(TOTAL_SQL).alias("temperature_total"),
-        F.count(F.lit(1)).alias("log_count"),
+        F.sum(F.when(valid, F.col("produced"))).cast(TOTAL_SQL).alias("produced_total"),
+        F.sum(F.when(valid, F.col("anomalies"))).cast(TOTAL_SQL).alias("anomaly_total"),
+        F.sum(F.when(valid, F.col("temperature"))).cast(TOTAL_SQL).alias("temperature_total"),
+        F.count(F.when(valid, F.lit(1))).alias("log_count"),
     )
 
 
+def with_lines(summary: DataFrame) -> DataFrame:
+    """Keep keys with at least one counted line."""
+    return summary.where(F.col("log_count") > 0)
+
+
 def with_mean_temperature(summary: DataFrame, name: str = "mean_temperature") -> DataFrame:
     """Add temperature_total / log_count as a double, null when there are no lines."""
     return summary.withColumn(name, F.try_divide(F.col("temperature_total"), F.col("log_count")).cast("double"))

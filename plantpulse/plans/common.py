@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators.readings import counted, parse_readings
-from plantpulse.sources.tables import read_table
+from plantpulse.sources.tables import read_table, spread
 from plantpulse.sources.topic import topic_lines
 from plantpulse.sources.watch import restrict_to_devices, watch_list
 
@@ -17,12 +17,12 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every message with a value, decoded and parsed."""
-    return parse_readings(topic_lines(messages(spark, folder)))
+    return parse_readings(topic_lines(spread(messages(spark, folder))))
 
 
 def spool_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every spool line, parsed as is (a byte-order mark stays in field 0)."""
-    spool = read_table(spark, folder, "spool_lines")
+    spool = spread(read_table(spark, folder, "spool_lines"))
     return parse_readings(spool.select("source_file", "file_modified_at", F.col("value").alias("line")))
 
 
@@ -51,6 +51,23 @@ def fleet_counted(spark: SparkSession, folder: str) -> DataFrame:
     return counted(topic_readings(spark, folder))
 
 
+def listed_topic_readings(spark: SparkSession, folder: str, list_name: str) -> DataFrame:
+    """Topic readings of one list's devices, valid or not."""
+    return listed_readings(topic_readings(spark, folder), devices(spark, folder, list_name))
+
+
+def fleet_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic readings with a non-empty device id, valid or not."""
+    return topic_readings(spark, folder).where(F.col("device_id") != F.lit(""))
+
+
+def fleet_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of every device with at least one counted line."""
+    from plantpulse.operators.metrics import summarize, with_lines
+
+    return with_lines(summarize(fleet_readings(spark, folder)))
+
+
 # DuckDB SQL building blocks for checking the jobs against an independent
 # engine. Tables are registered as views under their own names.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ SUMMARY_WITH_MEAN = SUMMARY_COLUMNS + ["mean_temperature"]
 
 
 def _one_total(spark, folder, list_name, column):
-    rows = common.listed_counted(spark, folder, list_name)
-    return metrics.summarize(rows).select("device_id", column)
+    rows = common.listed_topic_readings(spark, folder, list_name)
+    return metrics.with_lines(metrics.summarize(rows)).select("device_id", column)
 
 
 def production_totals(spark: SparkSession, folder: str, list_name: str = DEFAULT_WATCH_LIST) -> DataFrame:
@@ -70,8 +71,7 @@ def quarantine_listed(
 
 def filled_summary(readings: DataFrame, device_list: DataFrame) -> DataFrame:
     """Zero-filled totals of counted readings for every listed device."""
-    summary = metrics.summarize(counted(readings, require_device=False))
-    return metrics.fill_devices(summary, device_list)
+    return metrics.fill_devices(metrics.summarize(readings), device_list)
 
 
 def device_summary(
@@ -88,9 +88,26 @@ def device_summary(
     """
     device_list = common.distinct_devices(spark, folder, list_name)
     readings = common.listed_readings(common.topic_readings(spark, folder), device_list)
-    quarantine_listed(readings, ["topic", "partition", "offset"], quarantine_dir, on_malformed, "device_summary")
-    filled = filled_summary(readings, device_list)
-    return metrics.with_mean_temperature(filled).select(*SUMMARY_WITH_MEAN)
+    return _summary_with_quarantine(readings, device_list, ["topic", "partition", "offset"], quarantine_dir, on_malformed, "device_summary")
+
+
+def _summary_with_quarantine(readings, device_list, order, quarantine_dir, on_malformed, job) -> DataFrame:
+    """Quarantine malformed lines and total the rest from one parse of the input.
+
+    The listed devices' parsed lines are kept (memory, spilling to disk) for
+    the two outputs; the small summary is written to the shared folder, the
+    kept lines are released, and the written summary is returned.
+    """
+    spark = readings.sparkSession
+    kept = readings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine_listed(kept, order, quarantine_dir, on_malformed, job)
+        filled = metrics.with_mean_temperature(filled_summary(kept, device_list)).select(*SUMMARY_WITH_MEAN)
+        target = run_dir(spark, f"{job}/summary")
+        filled.coalesce(1).write.mode("errorifexists").parquet(target)
+    finally:
+        kept.unpersist()
+    return spark.read.parquet(target)
 
 
 def listed_filled(spark: SparkSession, folder: str, list_name: str = DEFAULT_WATCH_LIST) -> DataFrame:
@@ -129,7 +146,7 @@ def fill_devices(spark: SparkSession, folder: str, list_name: str = "line-b") ->
 
 def fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Totals for every device id of the fleet, exactly as written in field 0."""
-    return metrics.with_mean_temperature(metrics.summarize(common.fleet_counted(spark, folder)))
+    return metrics.with_mean_temperature(common.fleet_totals(spark, folder))
 
 
 def archive_counted(spark: SparkSession, folder: str, device_list: DataFrame) -> DataFrame:
@@ -155,17 +172,15 @@ def spool_summary(
     """Totals per listed device from the spool folder's log files, in batch."""
     device_list = common.distinct_devices(spark, folder, list_name)
     readings = common.listed_readings(common.spool_readings(spark, folder), device_list)
-    quarantine_listed(readings, ["source_file", "line"], quarantine_dir, on_malformed, "spool_summary")
-    filled = filled_summary(readings, device_list)
-    return metrics.with_mean_temperature(filled).select(*SUMMARY_WITH_MEAN)
+    return _summary_with_quarantine(readings, device_list, ["source_file", "line"], quarantine_dir, on_malformed, "spool_summary")
 
 
 def combined_summary(spark: SparkSession, folder: str, list_name: str = DEFAULT_WATCH_LIST) -> DataFrame:
     """Totals per listed device over topic, spool files and archive together."""
     device_list = common.distinct_devices(spark, folder, list_name)
     cols = ["device_id", "produced", "anomalies", "temperature"]
-    topic = counted(common.listed_readings(common.topic_readings(spark, folder), device_list), False).select(*cols)
-    spool = counted(common.listed_readings(common.spool_readings(spark, folder), device_list), False).select(*cols)
+    topic = common.listed_readings(common.topic_readings(spark, folder), device_list).select(*cols)
+    spool = common.listed_readings(common.spool_readings(spark, folder), device_list).select(*cols)
     archive = archive_counted(spark, folder, device_list).select(*cols)
     summary = metrics.summarize(topic.unionByName(spool).unionByName(archive))
     return metrics.with_mean_temperature(metrics.fill_devices(summary, device_list)).select(*SUMMARY_WITH_MEAN)
@@ -201,7 +216,8 @@ def daily_device_totals(spark: SparkSession, folder: str, list_name: str = DEFAU
     """Totals per listed device and reading date (a null date collects lines without one)."""
     from plantpulse.operators.activity import daily_totals
 
-    return daily_totals(common.listed_counted(spark, folder, list_name)).select(
+    totals = daily_totals(common.listed_topic_readings(spark, folder, list_name))
+    return metrics.with_lines(totals).select(
         "device_id", "event_date", "produced_total", "anomaly_total", "temperature_total", "log_count", "mean_temperature"
     )
 
@@ -212,8 +228,7 @@ def watch_list_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     lists = read_table(spark, folder, "watch_lists").select("list_name", "pos", "device_id")
     readings = common.listed_readings(common.topic_readings(spark, folder), lists)
-    summary = metrics.summarize(counted(readings, require_device=False))
-    filled = metrics.fill_devices(summary, lists)
+    filled = metrics.fill_devices(metrics.summarize(readings), lists)
     return list_reports(filled).select(
         "list_name", "pos", "device_id", *metrics.TOTALS, "log_count", "mean_temperature", "share"
     )

@@ -195,3 +195,26 @@ SELECT topic, "partition", "offset", device_id, event_time, "timestamp" AS appen
        CAST(floor((epoch_us("timestamp") - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds
 FROM topic_readings
 WHERE event_time IS NOT NULL AND epoch_us("timestamp") - epoch_us(event_time) > CAST(3600000000 AS BIGINT)"""
+METRICS_STREAM_RESUME_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.DEFAULT_DEVICES_SQL},
+{_STARTS_SQL},
+starts AS (
+  SELECT e.topic, e."partition",
+         CASE WHEN c.committed BETWEEN e.earliest AND e.next_offset THEN c.committed ELSE e.earliest END AS start_offset
+  FROM ends e LEFT JOIN (SELECT * FROM current WHERE group_id = 'telemetry-metrics') c USING (topic, "partition")),
+listed_counted AS (
+  SELECT r.* FROM topic_readings r JOIN starts s ON r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= s.start_offset
+  WHERE r.device_id IN (SELECT device_id FROM default_devices)
+    AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL),
+{common.LISTED_FILLED_SQL.replace("listed_totals AS (", "listed_totals AS (", 1)}
+SELECT device_id, produced_total, anomaly_total, temperature_total, log_count,
+       CAST(temperature_total AS DOUBLE) / NULLIF(log_count, 0) AS mean_temperature
+FROM listed_filled"""
+FLEET_STREAM_COUNTERS_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.FLEET_COUNTED_SQL},
+totals AS (SELECT device_id, sum(produced) AS p, sum(anomalies) AS a, sum(temperature) AS t, count(*) AS n
+           FROM fleet_counted GROUP BY device_id)
+SELECT 'DEVICE_' || device_id AS key, CAST(p AS DECIMAL(28,4)) AS value FROM totals
+UNION ALL SELECT 'DEVICE_' || device_id || '_INVALID', CAST(a AS DECIMAL(28,4)) FROM totals
+UNION ALL SELECT 'DEVICE_' || device_id || '_T', CAST(t AS DECIMAL(28,4)) FROM totals
+UNION ALL SELECT 'DEVICE_' || device_id || '_C', CAST(n AS DECIMAL(28,4)) FROM totals"""
