@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions import decode_utf8
+from plantpulse.operators.metrics import attach_totals
 
 
 def distinct_devices_daily(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -22,16 +23,20 @@ def temperature_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def heavy_devices(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Devices that send at least ``min_share`` of all counted lines.
+def device_line_counts(readings: DataFrame) -> DataFrame:
+    """Counted lines per device; partial aggregation sends one row per device and task."""
+    return readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("estimated_lines"))
 
-    Per-device counts are partial-aggregated before the shuffle, so they cost
-    one row per device and task; the total comes from a scalar subquery.
+
+def heavy_devices(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Devices with at least ``min_share`` of all counted lines, from per-device counts.
+
+    The total is a one-row aggregate of the counts, broadcast to every row.
     """
-    counts = readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("estimated_lines"))
-    total = readings.agg(F.count(F.lit(1)).alias("n")).scalar()
-    return counts.where(F.col("estimated_lines") >= F.lit(min_share) * total).select(
-        "device_id", "estimated_lines", (F.col("estimated_lines") / total).alias("estimated_share")
+    total = counts.agg(F.sum("estimated_lines").alias("n"))
+    with_total = attach_totals(counts, total)
+    return with_total.where(F.col("estimated_lines") >= F.lit(min_share) * F.col("n")).select(
+        "device_id", "estimated_lines", (F.col("estimated_lines") / F.col("n")).alias("estimated_share")
     )
 
 

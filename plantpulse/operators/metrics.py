@@ -32,6 +32,17 @@ def summarize(readings: DataFrame, keys: list[str] | tuple[str, ...] = ("device_
     )
 
 
+def attach_totals(frame: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (no grouping keys) to every row.
+
+    The one-row side is broadcast and joined on a constant key, so each task
+    probes a single-row table and no rows move; when both sides come from the
+    same aggregate, its shuffle is computed once and reused.
+    """
+    one = F.lit(1).alias("_one")
+    return frame.select("*", one).join(F.broadcast(totals.select("*", one)), "_one").drop("_one")
+
+
 def with_lines(summary: DataFrame) -> DataFrame:
     """Keep keys with at least one counted line."""
     return summary.where(F.col("log_count") > 0)

@@ -46,6 +46,21 @@ def listed_counted(spark: SparkSession, folder: str, list_name: str) -> DataFram
     return counted(listed_readings(topic_readings(spark, folder), devices(spark, folder, list_name)), require_device=False)
 
 
+def materialize(frame: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Later steps that need the result more than once (a per-device table and
+    its fleet totals, a model's training rows) then read it instead of
+    recomputing it from the raw input, and the lineage is cut there, so a lost
+    executor does not send the job back to the raw scan.
+    """
+    from plantpulse.session import run_dir
+
+    path = run_dir(frame.sparkSession, f"{job}/stage")
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def fleet_counted(spark: SparkSession, folder: str) -> DataFrame:
     """Counted topic readings of every device."""
     return counted(topic_readings(spark, folder))

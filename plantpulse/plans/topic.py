@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators import offsets, quality
 from plantpulse.operators.approx import sample_messages
-from plantpulse.operators.readings import counted, fail_on_malformed, malformed
+from plantpulse.operators.readings import fail_on_malformed, has_measures, malformed
 from plantpulse.plans import common
 from plantpulse.schema import DEFAULT_WATCH_LIST
 from plantpulse.session import run_dir
@@ -77,9 +77,9 @@ def store_parsed_readings(
     from plantpulse.plans.counters import input_fingerprint
 
     readings = common.topic_readings(spark, folder)
-    good = counted(readings).where(F.col("field_count") >= 6)
-    rows = good.select(*POSITION, *READING_COLUMNS, F.to_date("event_time").alias("event_date"))
-    rejected = readings.join(good.select(*POSITION), POSITION, "left_anti").select(*POSITION, "line")
+    storable = has_measures() & (F.col("device_id") != F.lit("")) & (F.col("field_count") >= 6)
+    rows = readings.where(storable).select(*POSITION, *READING_COLUMNS, F.to_date("event_time").alias("event_date"))
+    rejected = readings.where(~storable).select(*POSITION, "line")
     root = table_dir or run_dir(spark, "parsed_readings")
     version = input_fingerprint(common.messages(spark, folder))
     write_version(rows, root, version, partition_by=["event_date"])

@@ -47,6 +47,11 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def is_complete(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether version ``version`` under ``root`` was written completely (one lookup, no listing)."""
+    return path_exists(spark, f"{version_path(root, version)}/_SUCCESS")
+
+
 def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
@@ -64,7 +69,7 @@ def write_version(
     to a fresh attempt folder of the same version instead.
     """
     spark = frame.sparkSession
-    if version in complete_versions(spark, root):
+    if is_complete(spark, root, version):
         return version_path(root, version)
     target = version_path(root, version)
     if path_exists(spark, target):
@@ -129,7 +134,10 @@ def write_logs(readings: DataFrame, path: str) -> None:
     has committed, and append mode never replaces earlier exports.
     """
     lines = readings.select(format_line(readings).alias("value"), "device_id")
-    lines.write.mode("append").partitionBy("device_id").text(path)
+    # Rebalancing by device keeps the files per device few, while adaptive
+    # execution splits a device with a large share of the rows over several
+    # tasks instead of one.
+    lines.hint("rebalance", "device_id").write.mode("append").partitionBy("device_id").text(path)
 
 
 def read_exported_logs(spark: SparkSession, path: str) -> DataFrame:
