@@ -342,3 +342,22 @@ rows AS (
 SELECT *, CAST(temperature_total AS DOUBLE) / NULLIF(log_count, 0) AS mean_temperature,
        CAST(produced_total AS DOUBLE) / NULLIF(CAST(sum(produced_total) OVER (PARTITION BY list_name) AS DOUBLE), 0) AS share
 FROM rows"""
+_FLOAT_SQL = r"CASE WHEN {m} IS NOT NULL THEN CAST(CAST(" + common.TRIM_SQL + r" AS FLOAT) AS DOUBLE) END"
+FLOAT32_TOTALS_SQL = common.LISTED_BASE_SQL.replace(
+    "AS temperature,\n",
+    "AS temperature,\n    "
+    + ",\n    ".join(
+        _FLOAT_SQL.replace("{m}", common.MEASURE_SQL.replace("{x}", f"string_split(line, ',')[{i}]")).replace(
+            "{x}", f"string_split(line, ',')[{i}]"
+        )
+        + f" AS f{i}"
+        for i in (4, 5, 6)
+    )
+    + ",\n",
+    1,
+) + """,
+sums AS (SELECT device_id, sum(f4) AS p, sum(f5) AS a, sum(f6) AS t, count(*) AS n FROM listed_counted GROUP BY device_id)
+SELECT d.device_id, coalesce(p, 0.0) AS produced_total, coalesce(a, 0.0) AS anomaly_total, coalesce(t, 0.0) AS temperature_total,
+       CAST(coalesce(n, 0) AS BIGINT) AS log_count,
+       CAST(trunc(coalesce(t, 0.0)) AS DOUBLE) / NULLIF(CAST(coalesce(n, 0) AS DOUBLE), 0) AS mean_temperature_truncated
+FROM default_devices d LEFT JOIN sums USING (device_id)"""

@@ -218,3 +218,15 @@ SELECT 'DEVICE_' || device_id AS key, CAST(p AS DECIMAL(28,4)) AS value FROM tot
 UNION ALL SELECT 'DEVICE_' || device_id || '_INVALID', CAST(a AS DECIMAL(28,4)) FROM totals
 UNION ALL SELECT 'DEVICE_' || device_id || '_T', CAST(t AS DECIMAL(28,4)) FROM totals
 UNION ALL SELECT 'DEVICE_' || device_id || '_C', CAST(n AS DECIMAL(28,4)) FROM totals"""
+_SENSORS_SQL = "[" + ", ".join(
+    common.MEASURE_SQL.replace("{x}", f"string_split(line, ',')[{7 + i}]") for i in range(13)
+) + "]"
+PARSE_READINGS_SQL = f"""WITH {common.TOPIC_READINGS_SQL}
+SELECT topic, "partition", "offset", device_id, string_split(line, ',')[2] AS attr_1, string_split(line, ',')[3] AS attr_2,
+       produced, anomalies, temperature, {_SENSORS_SQL} AS sensors, event_time, CAST(field_count AS INTEGER) AS field_count
+FROM topic_readings"""
+STORE_PARSED_READINGS_SQL = f"""WITH {common.TOPIC_READINGS_SQL}
+SELECT topic, "partition", "offset", device_id, string_split(line, ',')[2] AS attr_1, string_split(line, ',')[3] AS attr_2,
+       produced, anomalies, temperature, {_SENSORS_SQL} AS sensors, event_time, CAST(event_time AS DATE) AS event_date
+FROM topic_readings
+WHERE field_count >= 6 AND device_id <> '' AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL"""
