@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.operators.metrics import summarize, with_mean_temperature
-from plantpulse.schema import SENSOR_COUNT, TOTAL_SQL
+from plantpulse.schema import TOTAL_SQL
 
 
 def daily_totals(readings: DataFrame) -> DataFrame:
@@ -58,8 +58,9 @@ def temperature_range(readings: DataFrame) -> DataFrame:
 def temperature_outliers(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their device mean.
 
-    Per-device statistics are one small aggregate that is joined back by
-    device id (one row per device).
+    Per-device statistics are one small aggregate (one row per listed device,
+    a list of bounded size) broadcast to the readings, so a device with a
+    large share of the lines never lands in one task.
     """
     stats = readings.groupBy("device_id").agg(
         F.try_divide(F.sum("temperature"), F.count(F.lit(1))).cast("double").alias("mu"),
@@ -68,7 +69,7 @@ def temperature_outliers(readings: DataFrame, threshold: float = 3.0) -> DataFra
     t = F.col("temperature").cast("double")
     return (
         readings.select("topic", "partition", "offset", "device_id", "temperature")
-        .join(stats, "device_id")
+        .join(F.broadcast(stats), "device_id")
         .where((F.col("sigma") > 0) & (F.abs(t - F.col("mu")) > F.lit(threshold) * F.col("sigma")))
         .select("topic", "partition", "offset", "device_id", "temperature", ((t - F.col("mu")) / F.col("sigma")).alias("z_score"))
     )
@@ -100,14 +101,14 @@ def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids:
         .pivot("device_id", device_ids)
         .agg(*[F.sum(m).alias(m) for m in metrics])
     )
-    from pyspark.sql import Window
-
+    # One row per hour: the running sums need the hours in order in one task,
+    # which holds as many rows as there are hours, whatever the data volume.
     w = Window.orderBy("batch_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = []
-    for i, d in enumerate(device_ids):
-        for m in metrics:
-            source = f"`{d}_{m}`" if len(metrics) > 1 else f"`{d}`"
-            columns.append(F.sum(F.coalesce(F.col(source), F.lit(0))).over(w).alias(f"c{i}_{m}"))
+    columns = [
+        F.sum(F.coalesce(F.col(f"`{d}_{m}`"), F.lit(0))).over(w).alias(f"c{i}_{m}")
+        for i, d in enumerate(device_ids)
+        for m in metrics
+    ]
     running = hours.join(per_hour, "batch_end", "left").select("batch_end", *columns)
     rows = F.explode(
         F.array(
@@ -126,14 +127,3 @@ def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids:
     out = running.select("batch_end", rows.alias("r")).select("batch_end", "r.*")
     return with_mean_temperature(out)
 
-
-__all__ = [
-    "daily_totals",
-    "first_last_seen",
-    "hourly_activity",
-    "sensor_profile",
-    "temperature_outliers",
-    "temperature_range",
-    "totals_by_arrival_hour",
-    "SENSOR_COUNT",
-]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Largest number of consumer groups expanded per partition in one lag report.
 MAX_GROUPS = 10_000
+# Largest (group, partition) start table broadcast to the messages.
+MAX_BROADCAST_STARTS = 1_000_000
 
 
 def next_offsets(messages: DataFrame) -> DataFrame:
@@ -78,9 +80,15 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     start, _ = _choose_start(F.col("committed"), F.col("earliest_offset"), F.col("next_offset"))
     starts = starts.select("group_id", "topic", "partition", start.alias("start_offset"), F.col("next_offset").alias("end_offset"))
     # Pending counts: each message meets the (few) groups of its partition.
+    # The start table has one row per group and partition; it is broadcast
+    # when that is at most MAX_BROADCAST_STARTS rows, so a partition holding
+    # a large share of the messages is not pulled into one task.
+    start_rows = starts.select("group_id", "topic", "partition", "start_offset")
+    if start_rows.limit(MAX_BROADCAST_STARTS + 1).count() <= MAX_BROADCAST_STARTS:
+        start_rows = F.broadcast(start_rows)
     pending = (
         messages.select("topic", "partition", "offset")
-        .join(starts.select("group_id", "topic", "partition", "start_offset"), ["topic", "partition"])
+        .join(start_rows, ["topic", "partition"])
         .where(F.col("offset") >= F.col("start_offset"))
         .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("pending_messages"))

@@ -89,7 +89,9 @@ def duplicate_files(spool: DataFrame) -> DataFrame:
     Each file gets an order-independent fingerprint: its line count and two
     sums of 64-bit line hashes, kept exact as decimals. Files with the same
     fingerprint hold the same lines; the earliest (by modification time, then
-    name) is the original. Only one row per file is shuffled, never pairs.
+    name) is the original. Only one row per file is shuffled, never pairs,
+    and the original of each content is a partial-aggregated minimum, so a
+    content copied into a third of all files still spreads over many tasks.
     """
     h1 = F.xxhash64(F.col("value")).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("plantpulse-content"), F.col("value")).cast("decimal(38,0)")
@@ -99,13 +101,10 @@ def duplicate_files(spool: DataFrame) -> DataFrame:
         F.sum(h1).alias("h1"),
         F.sum(h2).alias("h2"),
     )
-    content = Window.partitionBy("line_count", "h1", "h2").orderBy("file_modified_at", "source_file")
-    ranked = files.select(
-        "source_file", "line_count",
-        F.first("source_file").over(content).alias("original"),
-        F.row_number().over(content).alias("n"),
-    )
-    return ranked.where(F.col("n") > 1).select("source_file", "original", "line_count")
+    content = ["line_count", "h1", "h2"]
+    first = files.groupBy(*content).agg(F.min(F.struct("file_modified_at", "source_file")).alias("first"))
+    copies = files.join(first, content).where(F.col("source_file") != F.col("first.source_file"))
+    return copies.select("source_file", F.col("first.source_file").alias("original"), "line_count")
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:

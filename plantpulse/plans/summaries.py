@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions import field, float32_measure, split_fields, truncate_whole
 from plantpulse.operators import metrics
 from plantpulse.operators.counters import counter_totals
-from plantpulse.operators.readings import counted, fail_on_malformed, malformed
+from plantpulse.operators.readings import fail_on_malformed, malformed
 from plantpulse.plans import common
 from plantpulse.session import run_dir
 from plantpulse.sinks.files import write_quarantine

@@ -82,7 +82,9 @@ def store_parsed_readings(
     rejected = readings.where(~storable).select(*POSITION, "line")
     root = table_dir or run_dir(spark, "parsed_readings")
     version = input_fingerprint(common.messages(spark, folder))
-    write_version(rows, root, version, partition_by=["event_date"])
+    # Rebalancing by date keeps few files per date; adaptive execution splits
+    # a date holding many lines over several tasks.
+    write_version(rows.hint("rebalance", "event_date"), root, version, partition_by=["event_date"])
     write_quarantine(rejected, quarantine_dir or f"{root}/_rejected", version)
     return read_latest(spark, root)
 

@@ -16,8 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.functions import truncate_whole
-from plantpulse.schema import FIELD_NAMES, SENSOR_COUNT
+from plantpulse.schema import FIELD_NAMES
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -145,17 +144,3 @@ def read_exported_logs(spark: SparkSession, path: str) -> DataFrame:
     frame = spark.read.schema("value string, device_id string").text(path)
     return frame.select("device_id", F.col("value").alias("line"))
 
-
-__all__ = [
-    "complete_versions",
-    "format_line",
-    "path_exists",
-    "read_exported_logs",
-    "read_latest",
-    "truncate_whole",
-    "SENSOR_COUNT",
-    "version_path",
-    "write_logs",
-    "write_quarantine",
-    "write_version",
-]
