@@ -15,21 +15,42 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     return with_mean_temperature(summarize(dated, ["device_id", "event_date"]))
 
 
-def event_hour(event_time) -> F.Column:
-    """The reading time truncated to the hour, still without a zone."""
-    et = event_time
-    return F.make_timestamp_ntz(F.year(et), F.month(et), F.dayofmonth(et), F.hour(et), F.lit(0), F.lit(0))
+def event_hour(event_time: F.Column) -> F.Column:
+    """The reading time truncated to the hour, still without a zone.
+
+    Subtracts the minutes and seconds as a day-time interval: plain
+    arithmetic, independent of the session time zone.
+    """
+    return event_time - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(event_time), F.second(event_time))
+
+
+def utc_hour_end(timestamp: F.Column) -> F.Column:
+    """The end of the whole UTC hour that holds an instant."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(timestamp) / 3600) + 1) * 3600)
 
 
 def hourly_activity(readings: DataFrame) -> DataFrame:
-    """Per reading hour: lines, distinct devices, production, anomalies, mean temperature."""
-    timed = readings.where(F.col("event_time").isNotNull()).withColumn("event_hour", event_hour(F.col("event_time")))
-    return timed.groupBy("event_hour").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("device_id").alias("devices"),
-        F.sum("produced").cast(TOTAL_SQL).alias("produced_total"),
-        F.sum("anomalies").cast(TOTAL_SQL).alias("anomaly_total"),
-        F.try_divide(F.sum("temperature"), F.count(F.lit(1))).cast("double").alias("mean_temperature"),
+    """Per reading hour: lines, distinct devices, production, anomalies, mean temperature.
+
+    Two aggregation levels: totals per hour and device (invalid lines are
+    skipped inside the aggregates, so measures are parsed once), then per
+    hour, where each device with a counted line adds one to ``devices``. No
+    row is expanded for the distinct count, and partial aggregation keeps a
+    busy device to one row per hour and task.
+    """
+    timed = readings.withColumn("event_hour", event_hour(F.col("event_time")))
+    per_device = summarize(timed, ["event_hour", "device_id"])
+    counted_hours = per_device.where(F.col("event_hour").isNotNull() & (F.col("log_count") > 0))
+    hourly = counted_hours.groupBy("event_hour").agg(
+        F.sum("log_count").alias("lines"),
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("produced_total").cast(TOTAL_SQL).alias("produced_total"),
+        F.sum("anomaly_total").cast(TOTAL_SQL).alias("anomaly_total"),
+        F.sum("temperature_total").alias("_t"),
+    )
+    return hourly.select(
+        "event_hour", "lines", "devices", "produced_total", "anomaly_total",
+        F.try_divide(F.col("_t"), F.col("lines")).cast("double").alias("mean_temperature"),
     )
 
 
@@ -92,7 +113,7 @@ def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids:
     accumulated along the hours, and unpivoted. Rows grow with hours times
     listed devices; no join pairs hours with devices.
     """
-    hour_end = F.date_trunc("hour", F.col("timestamp")) + F.expr("INTERVAL 1 HOUR")
+    hour_end = utc_hour_end(F.col("timestamp"))
     hours = messages.select(hour_end.alias("batch_end")).distinct()
     metrics = ["produced", "anomalies", "temperature", "n"]
     per_hour = (
