@@ -149,3 +149,8 @@ listed_filled AS (
   FROM default_devices d LEFT JOIN listed_totals USING (device_id))"""
 # The usual WITH list: readings, default devices, counted lines, zero-filled totals.
 LISTED_BASE_SQL = f"WITH {TOPIC_READINGS_SQL},\n{DEFAULT_DEVICES_SQL},\n{LISTED_COUNTED_SQL},\n{LISTED_FILLED_SQL}"
+
+
+def topic_lines_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages with a value as text lines with their positions."""
+    return topic_lines(messages(spark, folder))
