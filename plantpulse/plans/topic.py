@@ -60,6 +60,21 @@ def malformed_lines(
     return spark.read.parquet(written)
 
 
+def quarantine_summary(spark: SparkSession, folder: str, list_name: str = DEFAULT_WATCH_LIST) -> DataFrame:
+    """Malformed lines of listed devices per source ('topic' or 'spool'), device and reason.
+
+    Shows which collector and which field go wrong most, from the same rule
+    that sends lines to the quarantine.
+    """
+    device_list = common.devices(spark, folder, list_name)
+    frames = []
+    for source, readings in (("topic", common.topic_readings(spark, folder)), ("spool", common.spool_readings(spark, folder))):
+        bad = malformed(common.listed_readings(readings, device_list))
+        frames.append(bad.select(F.lit(source).alias("source"), "device_id", "reason"))
+    bad = frames[0].unionByName(frames[1])
+    return bad.groupBy("source", "device_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def store_parsed_readings(
     spark: SparkSession,
     folder: str,
@@ -232,3 +247,18 @@ SELECT topic, "partition", "offset", device_id, string_split(line, ',')[2] AS at
        produced, anomalies, temperature, {_SENSORS_SQL} AS sensors, event_time, CAST(event_time AS DATE) AS event_date
 FROM topic_readings
 WHERE field_count >= 6 AND device_id <> '' AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL"""
+QUARANTINE_SUMMARY_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.SPOOL_READINGS_SQL},
+{common.DEFAULT_DEVICES_SQL},
+bad AS (
+  SELECT 'topic' AS source, device_id, field_count, produced, anomalies, temperature FROM topic_readings
+  UNION ALL
+  SELECT 'spool', device_id, field_count, produced, anomalies, temperature FROM spool_readings)
+SELECT source, device_id,
+  CASE WHEN field_count <= 3 THEN 'produced missing' WHEN produced IS NULL THEN 'produced invalid'
+       WHEN field_count <= 4 THEN 'anomalies missing' WHEN anomalies IS NULL THEN 'anomalies invalid'
+       WHEN field_count <= 5 THEN 'temperature missing' ELSE 'temperature invalid' END AS reason,
+  count(*) AS lines
+FROM bad WHERE device_id IN (SELECT device_id FROM default_devices)
+  AND (produced IS NULL OR anomalies IS NULL OR temperature IS NULL)
+GROUP BY 1, 2, 3"""
