@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.operators.metrics import summarize, with_mean_temperature
+from plantpulse.operators.readings import has_measures
 from plantpulse.schema import TOTAL_SQL
 
 
@@ -32,21 +33,25 @@ def utc_hour_end(timestamp: F.Column) -> F.Column:
 def hourly_activity(readings: DataFrame) -> DataFrame:
     """Per reading hour: lines, distinct devices, production, anomalies, mean temperature.
 
-    Two aggregation levels: totals per hour and device (invalid lines are
-    skipped inside the aggregates, so measures are parsed once), then per
-    hour, where each device with a counted line adds one to ``devices``. No
-    row is expanded for the distinct count, and partial aggregation keeps a
-    busy device to one row per hour and task.
+    Two aggregation levels: totals per hour and device, then per hour, where
+    each device with a counted line adds one to ``devices``. No row is
+    expanded for the distinct count, and partial aggregation keeps a busy
+    device to one row per hour and task. Lines with an invalid measure or no
+    reading time are skipped inside the aggregates: a filter on the hour key
+    would be pushed below both aggregates and parse every line twice.
     """
+    ok = has_measures() & F.col("event_time").isNotNull()
     timed = readings.withColumn("event_hour", event_hour(F.col("event_time")))
-    per_device = summarize(timed, ["event_hour", "device_id"])
-    counted_hours = per_device.where(F.col("event_hour").isNotNull() & (F.col("log_count") > 0))
-    hourly = counted_hours.groupBy("event_hour").agg(
-        F.sum("log_count").alias("lines"),
+    per_device = timed.groupBy("event_hour", "device_id").agg(
+        F.count(F.when(ok, F.lit(1))).alias("n"),
+        *[F.sum(F.when(ok, F.col(c))).alias(c) for c in ("produced", "anomalies", "temperature")],
+    )
+    hourly = per_device.where(F.col("n") > 0).groupBy("event_hour").agg(
+        F.sum("n").alias("lines"),
         F.count(F.lit(1)).alias("devices"),
-        F.sum("produced_total").cast(TOTAL_SQL).alias("produced_total"),
-        F.sum("anomaly_total").cast(TOTAL_SQL).alias("anomaly_total"),
-        F.sum("temperature_total").alias("_t"),
+        F.sum("produced").cast(TOTAL_SQL).alias("produced_total"),
+        F.sum("anomalies").cast(TOTAL_SQL).alias("anomaly_total"),
+        F.sum("temperature").alias("_t"),
     )
     return hourly.select(
         "event_hour", "lines", "devices", "produced_total", "anomaly_total",
@@ -55,10 +60,9 @@ def hourly_activity(readings: DataFrame) -> DataFrame:
 
 
 def sensor_profile(readings: DataFrame) -> DataFrame:
-    """Per device and sensor (1 to 13): valid readings, exact mean, lowest and highest."""
-    values = readings.select("device_id", F.posexplode(F.col("sensors")).alias("i", "value")).where(
-        F.col("value").isNotNull()
-    )
+    """Per device and sensor (1 to 13) over counted lines: valid readings, exact mean, lowest and highest."""
+    sensors = F.when(has_measures(), F.col("sensors"))
+    values = readings.select("device_id", F.posexplode(sensors).alias("i", "value")).where(F.col("value").isNotNull())
     return values.groupBy("device_id", (F.col("i") + 1).cast("int").alias("sensor")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.try_divide(F.sum("value"), F.count(F.lit(1))).cast("double").alias("mean_value"),
@@ -68,12 +72,17 @@ def sensor_profile(readings: DataFrame) -> DataFrame:
 
 
 def temperature_range(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("log_count"),
-        F.min("temperature").alias("min_temperature"),
-        F.max("temperature").alias("max_temperature"),
-        F.try_divide(F.sum("temperature"), F.count(F.lit(1))).cast("double").alias("mean_temperature"),
+    """Lowest, highest and mean temperature per device over counted lines."""
+    ok = has_measures()
+    t = F.when(ok, F.col("temperature"))
+    n = F.count(F.when(ok, F.lit(1)))
+    per_device = readings.groupBy("device_id").agg(
+        n.alias("log_count"),
+        F.min(t).alias("min_temperature"),
+        F.max(t).alias("max_temperature"),
+        F.try_divide(F.sum(t), n).cast("double").alias("mean_temperature"),
     )
+    return per_device.where(F.col("log_count") > 0)
 
 
 def temperature_outliers(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -97,13 +106,17 @@ def temperature_outliers(readings: DataFrame, threshold: float = 3.0) -> DataFra
 
 
 def first_last_seen(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("log_count"),
-        F.min("event_time").alias("first_event"),
-        F.max("event_time").alias("last_event"),
-        F.min("timestamp").alias("first_appended"),
-        F.max("timestamp").alias("last_appended"),
+    """First and last reading and arrival time per device over counted lines."""
+    ok = has_measures()
+    et, ts = F.when(ok, F.col("event_time")), F.when(ok, F.col("timestamp"))
+    per_device = readings.groupBy("device_id").agg(
+        F.count(F.when(ok, F.lit(1))).alias("log_count"),
+        F.min(et).alias("first_event"),
+        F.max(et).alias("last_event"),
+        F.min(ts).alias("first_appended"),
+        F.max(ts).alias("last_appended"),
     )
+    return per_device.where(F.col("log_count") > 0)
 
 
 def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids: list[str]) -> DataFrame:
