@@ -64,3 +64,27 @@ def test_late_and_repeated_lines_count(spark, scratch):
     write = metrics_batch_writer(IDS, f"{scratch}/s", None, [])
     write(lines_frame(spark, lines), 0)
     assert totals(latest_totals(spark, f"{scratch}/s"))["2400"][3] == 3
+
+
+def test_topic_stream_in_several_batches_equals_batch(spark, data_root, scratch):
+    from plantpulse.operators.readings import malformed
+    from plantpulse.plans import common, summaries
+    from plantpulse.sources.topic import read_topic_mirror, topic_lines
+    from plantpulse.streaming.metrics import listed_report, start_metrics
+
+    folder = f"{data_root}/odd"
+    messages = spark.read.parquet(f"{folder}/topic_messages.parquet")
+    for part in range(3):
+        messages.where(F.col("offset") % 3 == part).coalesce(1).write.parquet(f"{scratch}/mirror/part={part}")
+    stream = read_topic_mirror(spark, f"{scratch}/mirror/*", streaming=True, max_files_per_trigger=1)
+    start_metrics(
+        topic_lines(stream), IDS, f"{scratch}/snapshots", f"{scratch}/checkpoint", f"{scratch}/quarantine",
+        ["topic", "partition", "offset"], available_now=True,
+    ).awaitTermination()
+    assert len(complete_versions(spark, f"{scratch}/snapshots")) == 3
+    devices = spark.createDataFrame([(0, "2400"), (1, "7361"), (2, "7363")], "pos int, device_id string")
+    streamed = listed_report(latest_totals(spark, f"{scratch}/snapshots"), devices)
+    batch = summaries.device_summary(spark, folder)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
+    assert quarantined == malformed(common.listed_topic_readings(spark, folder, "default")).count()
