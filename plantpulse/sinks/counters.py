@@ -61,12 +61,10 @@ def read_counter_store(spark: SparkSession, store_dir: str) -> DataFrame:
     versions = complete_versions(spark, store_dir)
     if not versions:
         return spark.createDataFrame([], "key string, value decimal(28,4)")
-    frames = [
-        spark.read.schema("key string, value decimal(28,4)").parquet(version_path(store_dir, v)).withColumn("_v", F.lit(v))
-        for v in versions
-    ]
-    everything = frames[0]
-    for frame in frames[1:]:
-        everything = everything.unionByName(frame)
+    # One scan over every complete version; the version comes from the file path.
+    paths = [version_path(store_dir, v) for v in versions]
+    everything = spark.read.schema("key string, value decimal(28,4)").parquet(*paths).withColumn(
+        "_v", F.regexp_extract(F.col("_metadata.file_path"), r"/v=([0-9]+)", 1)
+    )
     newest = F.row_number().over(Window.partitionBy("key").orderBy(F.col("_v").desc()))
     return everything.withColumn("_n", newest).where(F.col("_n") == 1).select("key", "value")

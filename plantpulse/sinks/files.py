@@ -72,6 +72,10 @@ def write_version(
         return version_path(root, version)
     target = version_path(root, version)
     if path_exists(spark, target):
+        # A crashed attempt left this folder; a later attempt may have completed.
+        done = [v for v in complete_versions(spark, root) if v.split(".")[0] == version]
+        if done:
+            return version_path(root, done[0])
         target = version_path(root, f"{version}.{uuid.uuid4().hex[:8]}")
     writer = frame.write.mode("errorifexists").format(fmt)
     if partition_by:

@@ -88,3 +88,15 @@ def test_topic_stream_in_several_batches_equals_batch(spark, data_root, scratch)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
     assert quarantined == malformed(common.listed_topic_readings(spark, folder, "default")).count()
+
+
+def test_crashed_attempt_is_left_alone_and_completed_once(spark, scratch):
+    from plantpulse.sinks.files import write_version
+
+    snapshots = f"{scratch}/snapshots"
+    os.makedirs(f"{snapshots}/v=000000000000")  # a crash left an incomplete folder behind
+    frame = lines_frame(spark, ["2400,1,1,1,1,30.0"])
+    first = write_version(frame, snapshots, "000000000000")
+    second = write_version(frame, snapshots, "000000000000")
+    assert first == second and first != f"{snapshots}/v=000000000000"
+    assert complete_versions(spark, snapshots) == [first.rsplit("v=", 1)[1]]
