@@ -64,3 +64,36 @@ def test_increment_is_written_once_per_input(spark, data_root, scratch):
     new_values = {r.key: r.new_value for r in counter_jobs.increment_counters(spark, folder, store_dir=scratch).collect()}
     written = {r.key: r.value for r in store.collect()}
     assert all(Decimal(written[k]) == v for k, v in new_values.items())
+
+
+class FileClient:
+    """A stand-in key/value client for the test: each instance appends to its own file."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self.path = f"{folder}/{uuid.uuid4().hex}.txt"
+
+    def set_many(self, pairs):
+        with open(self.path, "a", encoding="utf-8") as handle:
+            for key, value in pairs:
+                handle.write(f"{key}\t{value}\n")
+
+
+def test_client_writer_sends_absolute_values(spark, scratch):
+    import glob
+    from functools import partial
+
+    from plantpulse.sinks.counters import client_counter_writer
+
+    write = client_counter_writer(partial(FileClient, scratch), batch_size=3)
+    write(summary(spark), 0)
+    write(summary(spark), 0)  # a replayed batch sends the same values again
+    sent = {}
+    for path in glob.glob(f"{scratch}/*.txt"):
+        for line in open(path, encoding="utf-8"):
+            key, value = line.rstrip("\n").split("\t")
+            sent.setdefault(key, set()).add(Decimal(value))
+    expected = {r.key: r.value for r in counters.to_counters(summary(spark)).collect()}
+    assert set(sent) == set(expected)
+    assert all(values == {expected[key]} for key, values in sent.items())
