@@ -100,3 +100,24 @@ def test_crashed_attempt_is_left_alone_and_completed_once(spark, scratch):
     second = write_version(frame, snapshots, "000000000000")
     assert first == second and first != f"{snapshots}/v=000000000000"
     assert complete_versions(spark, snapshots) == [first.rsplit("v=", 1)[1]]
+
+
+def test_relay_restart_publishes_each_line_once(spark, scratch):
+    from plantpulse.sources.spool import read_logs
+    from plantpulse.streaming.relay import start_relay
+
+    spool, mirror, checkpoint = f"{scratch}/spool", f"{scratch}/topics", f"{scratch}/checkpoint"
+
+    def relay():
+        files = read_logs(spark, spool, streaming=True, with_file=False)
+        start_relay(files, "plant-telemetry", checkpoint, mirror_dir=mirror, available_now=True).awaitTermination()
+
+    first = ["﻿2400,1,1,1,1,30.0", "", "2400,1,1,1,1,30.0"]
+    drop_file(spool, "a.log", first)
+    relay()
+    second = ["7361,1,1,2,0,40.0\r"]
+    drop_file(spool, "b.log", second)
+    relay()
+    published = spark.read.parquet(f"{mirror}/topic=plant-telemetry").collect()
+    assert all(r.key is None for r in published)
+    assert sorted(bytes(r.value).decode("utf-8") for r in published) == sorted(first + second)
