@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators import offsets, quality
+from plantpulse.operators.offsets import input_fingerprint
 from plantpulse.operators.approx import sample_messages
 from plantpulse.operators.readings import fail_on_malformed, has_measures, malformed
 from plantpulse.plans import common
@@ -89,8 +90,6 @@ def store_parsed_readings(
     the messages read, so a rerun replaces rather than duplicates it. Returns
     the stored table as read back.
     """
-    from plantpulse.plans.counters import input_fingerprint
-
     readings = common.topic_readings(spark, folder)
     storable = has_measures() & (F.col("device_id") != F.lit("")) & (F.col("field_count") >= 6)
     rows = readings.where(storable).select(*POSITION, *READING_COLUMNS, F.to_date("event_time").alias("event_date"))
