@@ -122,6 +122,9 @@ def first_last_seen(readings: DataFrame) -> DataFrame:
 def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids: list[str]) -> DataFrame:
     """Running totals of the listed devices after each hour of arrivals.
 
+    ``readings`` are the listed devices' lines, valid or not; invalid lines
+    are skipped inside the sums.
+
     Per-hour sums are pivoted to one row per hour (a column group per device),
     accumulated along the hours, and unpivoted. Rows grow with hours times
     listed devices; no join pairs hours with devices.
@@ -129,8 +132,14 @@ def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids:
     hour_end = utc_hour_end(F.col("timestamp"))
     hours = messages.select(hour_end.alias("batch_end")).distinct()
     metrics = ["produced", "anomalies", "temperature", "n"]
+    ok = has_measures()
     per_hour = (
-        readings.select(hour_end.alias("batch_end"), "device_id", "produced", "anomalies", "temperature", F.lit(1).alias("n"))
+        readings.select(
+            hour_end.alias("batch_end"),
+            "device_id",
+            *[F.when(ok, F.col(c)).alias(c) for c in ("produced", "anomalies", "temperature")],
+            F.when(ok, F.lit(1)).alias("n"),
+        )
         .groupBy("batch_end")
         .pivot("device_id", device_ids)
         .agg(*[F.sum(m).alias(m) for m in metrics])

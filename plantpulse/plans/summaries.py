@@ -13,7 +13,7 @@ from plantpulse.operators import metrics
 from plantpulse.operators.activity import daily_totals
 from plantpulse.operators.reports import list_reports
 from plantpulse.operators.counters import counter_totals
-from plantpulse.operators.readings import fail_on_malformed, malformed
+from plantpulse.operators.readings import fail_on_malformed, has_measures, malformed
 from plantpulse.plans import common
 from plantpulse.session import run_dir
 from plantpulse.sinks.files import write_quarantine
@@ -191,19 +191,15 @@ def combined_summary(spark: SparkSession, folder: str, list_name: str = DEFAULT_
 def float32_totals(spark: SparkSession, folder: str, list_name: str = DEFAULT_WATCH_LIST) -> DataFrame:
     """Totals with each measure parsed as a 32-bit float and summed as doubles."""
     device_list = common.distinct_devices(spark, folder, list_name)
-    rows = common.listed_counted(spark, folder, list_name)
+    rows = common.listed_topic_readings(spark, folder, list_name)
     fields = split_fields(F.col("line"))
-    raw = rows.select(
-        "device_id",
-        field(fields, 3).alias("produced_raw"),
-        field(fields, 4).alias("anomalies_raw"),
-        field(fields, 5).alias("temperature_raw"),
-    )
-    sums = raw.groupBy("device_id").agg(
-        F.sum(float32_measure(F.col("produced_raw"))).alias("produced_total"),
-        F.sum(float32_measure(F.col("anomalies_raw"))).alias("anomaly_total"),
-        F.sum(float32_measure(F.col("temperature_raw"))).alias("temperature_total"),
-        F.count(F.lit(1)).alias("log_count"),
+    ok = has_measures()
+    sums = rows.groupBy("device_id").agg(
+        *[
+            F.sum(F.when(ok, float32_measure(field(fields, i)))).alias(name)
+            for name, i in (("produced_total", 3), ("anomaly_total", 4), ("temperature_total", 5))
+        ],
+        F.count(F.when(ok, F.lit(1))).alias("log_count"),
     )
     joined = device_list.join(sums, "device_id", "left")
     totals = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("produced_total", "anomaly_total", "temperature_total")]
