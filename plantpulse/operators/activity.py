@@ -86,21 +86,28 @@ def temperature_range(readings: DataFrame) -> DataFrame:
 
 
 def temperature_outliers(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Readings more than ``threshold`` population standard deviations from their device mean.
-
-    Per-device statistics are one small aggregate (one row per listed device,
-    a list of bounded size) broadcast to the readings, so a device with a
-    large share of the lines never lands in one task.
+    """Counted readings more than ``threshold`` population standard deviations from their device mean.
+
+    ``readings`` may hold invalid lines; they are skipped inside the
+    statistics and by the final condition. Per-device statistics are one
+    small aggregate (one row per listed device, a list of bounded size)
+    broadcast to the readings, so a device with a large share of the lines
+    never lands in one task. Validity and distance form a single condition
+    over both join sides, which stays above the join instead of being pushed
+    below the parsing projection.
     """
+    ok = has_measures()
+    t_ok = F.when(ok, F.col("temperature"))
     stats = readings.groupBy("device_id").agg(
-        F.try_divide(F.sum("temperature"), F.count(F.lit(1))).cast("double").alias("mu"),
-        F.stddev_pop(F.col("temperature").cast("double")).alias("sigma"),
+        F.try_divide(F.sum(t_ok), F.count(t_ok)).cast("double").alias("mu"),
+        F.stddev_pop(t_ok.cast("double")).alias("sigma"),
     )
     t = F.col("temperature").cast("double")
+    far = F.col("_ok") & (F.col("sigma") > 0) & (F.abs(t - F.col("mu")) > F.lit(threshold) * F.col("sigma"))
     return (
-        readings.select("topic", "partition", "offset", "device_id", "temperature")
+        readings.select("topic", "partition", "offset", "device_id", "temperature", ok.alias("_ok"))
         .join(F.broadcast(stats), "device_id")
-        .where((F.col("sigma") > 0) & (F.abs(t - F.col("mu")) > F.lit(threshold) * F.col("sigma")))
+        .where(F.coalesce(far, F.lit(False)))
         .select("topic", "partition", "offset", "device_id", "temperature", ((t - F.col("mu")) / F.col("sigma")).alias("z_score"))
     )
 
