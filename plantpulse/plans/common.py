@@ -44,7 +44,11 @@ def listed_readings(readings: DataFrame, device_list: DataFrame) -> DataFrame:
 
 
 def listed_counted(spark: SparkSession, folder: str, list_name: str) -> DataFrame:
-    """Counted topic readings of one list's devices."""
+    """Counted topic readings of one list's devices, one row each.
+
+    For row-level use. Aggregations take :func:`listed_topic_readings` and
+    skip invalid lines inside the aggregate, which parses each line once.
+    """
     return counted(listed_readings(topic_readings(spark, folder), devices(spark, folder, list_name)), require_device=False)
 
 
@@ -62,7 +66,7 @@ def materialize(frame: DataFrame, job: str) -> DataFrame:
 
 
 def fleet_counted(spark: SparkSession, folder: str) -> DataFrame:
-    """Counted topic readings of every device."""
+    """Counted topic readings of every device, one row each (see :func:`listed_counted`)."""
     return counted(topic_readings(spark, folder))
 
 
