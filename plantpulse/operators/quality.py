@@ -42,14 +42,25 @@ def line_quality_report(sources: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Line texts carried by two or more messages, with when and where they arrived."""
+    """Line texts carried by two or more messages, with when and where they arrived.
+
+    Two aggregation levels, per (line, topic, partition) and then per line,
+    count the partitions without expanding rows; a text repeated very often
+    (an empty line, a heartbeat) is spread over its partitions and
+    pre-aggregated in every task before it moves.
+    """
+    per_partition = lines.groupBy("line", "topic", "partition").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp").alias("first_appended"),
+        F.max("timestamp").alias("last_appended"),
+    )
     return (
-        lines.groupBy("line")
+        per_partition.groupBy("line")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("timestamp").alias("first_appended"),
-            F.max("timestamp").alias("last_appended"),
-            F.count_distinct("topic", "partition").alias("partitions"),
+            F.sum("n").alias("copies"),
+            F.min("first_appended").alias("first_appended"),
+            F.max("last_appended").alias("last_appended"),
+            F.count(F.lit(1)).alias("partitions"),
         )
         .where(F.col("copies") >= 2)
     )
@@ -74,12 +85,20 @@ def late_lines(readings: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
 
 
 def file_inventory(spool: DataFrame) -> DataFrame:
-    """Per spool file: modification time, lines, distinct lines and blank lines."""
-    return spool.groupBy("source_file").agg(
+    """Per spool file: modification time, lines, distinct lines and blank lines.
+
+    Counted per (file, text) first and then per file, so distinct texts need
+    no row expansion and a file's repeated lines are combined in every task.
+    """
+    per_text = spool.groupBy("source_file", "value").agg(
         F.max("file_modified_at").alias("file_modified_at"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("value").alias("distinct_lines"),
-        F.sum(F.when(is_blank(F.col("value")), 1).otherwise(0)).cast("bigint").alias("blank_lines"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return per_text.groupBy("source_file").agg(
+        F.max("file_modified_at").alias("file_modified_at"),
+        F.sum("n").alias("line_count"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum(F.when(is_blank(F.col("value")), F.col("n")).otherwise(0)).cast("bigint").alias("blank_lines"),
     )
 
 
