@@ -64,3 +64,15 @@ def test_kafka_options(spark):
     assert kafka_options("b", "t")["startingOffsets"] == "earliest"
     positions = spark.createDataFrame([("t", 0, 10), ("t", 1, 3), ("u", 0, 0)], "topic string, partition int, start_offset long")
     assert starting_offsets(positions) == {"t": {0: 10, 1: 3}, "u": {0: 0}}
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from plantpulse.__main__ import main, resolve
+    from plantpulse.plans import summaries, topic
+
+    assert resolve("summaries.device_summary") is summaries.device_summary
+    assert resolve("plans.topic.start_positions") is topic.start_positions
+    out = f"{scratch}/positions"
+    main(["topic.start_positions", f"{data_root}/sf0.001", "--output", out, "--param", "group_id=telemetry-archiver"], spark)
+    written = spark.read.parquet(out)
+    assert written.count() == topic.start_positions(spark, f"{data_root}/sf0.001", "telemetry-archiver").count()
