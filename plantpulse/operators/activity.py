@@ -132,9 +132,11 @@ def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids:
     ``readings`` are the listed devices' lines, valid or not; invalid lines
     are skipped inside the sums.
 
-    Per-hour sums are pivoted to one row per hour (a column group per device),
-    accumulated along the hours, and unpivoted. Rows grow with hours times
-    listed devices; no join pairs hours with devices.
+    Per-hour sums are pivoted to one row per hour with a column group per
+    device, so every hour with messages has a value for every device without
+    any join pairing hours with devices. The rows are then unpivoted and
+    accumulated per device: each device's running sums are one ordered
+    window holding as many rows as there are hours.
     """
     hour_end = utc_hour_end(F.col("timestamp"))
     hours = messages.select(hour_end.alias("batch_end")).distinct()
@@ -151,29 +153,27 @@ def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids:
         .pivot("device_id", device_ids)
         .agg(*[F.sum(m).alias(m) for m in metrics])
     )
-    # One row per hour: the running sums need the hours in order in one task,
-    # which holds as many rows as there are hours, whatever the data volume.
-    w = Window.orderBy("batch_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = [
-        F.sum(F.coalesce(F.col(f"`{d}_{m}`"), F.lit(0))).over(w).alias(f"c{i}_{m}")
-        for i, d in enumerate(device_ids)
-        for m in metrics
-    ]
-    running = hours.join(per_hour, "batch_end", "left").select("batch_end", *columns)
+    grid = hours.join(per_hour, "batch_end", "left")
     rows = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(d).alias("device_id"),
-                    F.col(f"c{i}_produced").cast(TOTAL_SQL).alias("produced_total"),
-                    F.col(f"c{i}_anomalies").cast(TOTAL_SQL).alias("anomaly_total"),
-                    F.col(f"c{i}_temperature").cast(TOTAL_SQL).alias("temperature_total"),
-                    F.col(f"c{i}_n").cast("bigint").alias("log_count"),
+                    *[F.coalesce(F.col(f"`{d}_{m}`"), F.lit(0)).alias(m) for m in metrics],
                 )
-                for i, d in enumerate(device_ids)
+                for d in device_ids
             ]
         )
     )
-    out = running.select("batch_end", rows.alias("r")).select("batch_end", "r.*")
+    long = grid.select("batch_end", rows.alias("r")).select("batch_end", "r.*")
+    w = Window.partitionBy("device_id").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = long.select(
+        "batch_end",
+        "device_id",
+        F.sum("produced").over(w).cast(TOTAL_SQL).alias("produced_total"),
+        F.sum("anomalies").over(w).cast(TOTAL_SQL).alias("anomaly_total"),
+        F.sum("temperature").over(w).cast(TOTAL_SQL).alias("temperature_total"),
+        F.sum("n").over(w).cast("bigint").alias("log_count"),
+    )
     return with_mean_temperature(out)
 
