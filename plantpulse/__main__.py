@@ -50,8 +50,9 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     parser.add_argument("--param", action="append", default=[], help="job parameter as key=value")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
-    session = spark or build_session()
+    session = spark or build_session(**{"spark.ui.enabled": "true" if args.ui else "false"})
     frame = resolve(args.job)(session, args.folder, **parse_params(args.param))
     if args.output:
         frame.write.mode("errorifexists").parquet(args.output)
