@@ -123,7 +123,14 @@ def format_line(readings: DataFrame) -> F.Column:
         elif name in ("produced", "anomalies"):
             text = _plain(col, keep_one_decimal=False)
         elif name == "event_time":
-            text = F.date_format(col, "yyyy-MM-dd HH:mm:00")
+            # Built from the zone-free fields: date_format would pass the
+            # wall-clock time through the session time zone.
+            text = F.when(
+                col.isNotNull(),
+                F.format_string(
+                    "%04d-%02d-%02d %02d:%02d:00", F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col)
+                ),
+            )
         else:
             text = _plain(col, keep_one_decimal=True)
         parts.append(F.coalesce(text, F.lit("")))

@@ -76,3 +76,20 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
     main(["topic.start_positions", f"{data_root}/sf0.001", "--output", out, "--param", "group_id=telemetry-archiver"], spark)
     written = spark.read.parquet(out)
     assert written.count() == topic.start_positions(spark, f"{data_root}/sf0.001", "telemetry-archiver").count()
+
+
+def test_reading_minute_prints_the_same_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from plantpulse.schema import FIELD_NAMES
+
+    # 02:30 on this day does not exist in New York (clocks jump forward).
+    frame = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:45' AS event_time")
+    row = frame.select(*[(F.col(c) if c == "event_time" else F.lit(None)).alias(c) for c in FIELD_NAMES])
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert row.select(format_line(row)).first()[0].endswith(",2026-03-08 02:30:00"), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
