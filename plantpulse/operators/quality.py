@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions import is_blank
 from plantpulse.operators.readings import has_measures, parse_readings
+from plantpulse.operators.reports import with_share
 
 
 def quality_class(readings: DataFrame, line_col: str = "line") -> DataFrame:
@@ -33,12 +34,7 @@ def line_quality_report(sources: DataFrame) -> DataFrame:
     """
     classified = quality_class(parse_readings(sources, "line"))
     counts = classified.groupBy("source", "quality").agg(F.count(F.lit(1)).alias("lines"))
-    return counts.select(
-        "source",
-        "quality",
-        "lines",
-        (F.col("lines") / F.sum("lines").over(Window.partitionBy("source"))).alias("share"),
-    )
+    return with_share(counts, "lines", "share", ["source"])
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
@@ -138,7 +134,7 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         F.count(F.when(keyed, 1)).alias("distinct_keys"),
         top.alias("top"),
     )
-    return parts.select(
+    report = parts.select(
         "topic",
         "partition",
         "messages",
@@ -147,5 +143,5 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         F.col("top.key").alias("top_key"),
         (-F.col("top.neg")).alias("top_key_messages"),
         F.try_divide(-F.col("top.neg"), F.col("messages")).cast("double").alias("top_key_share"),
-        (F.col("messages") / F.sum("messages").over(Window.partitionBy("topic"))).alias("share_of_topic"),
     )
+    return with_share(report, "messages", "share_of_topic", ["topic"])
