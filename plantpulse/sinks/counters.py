@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators.counters import to_counters
@@ -66,5 +66,6 @@ def read_counter_store(spark: SparkSession, store_dir: str) -> DataFrame:
     everything = spark.read.schema("key string, value decimal(28,4)").parquet(*paths).withColumn(
         "_v", F.regexp_extract(F.col("_metadata.file_path"), r"/v=([0-9]+)", 1)
     )
-    newest = F.row_number().over(Window.partitionBy("key").orderBy(F.col("_v").desc()))
-    return everything.withColumn("_n", newest).where(F.col("_n") == 1).select("key", "value")
+    # The newest value per key as an aggregate: a key that changed in every
+    # batch is combined inside each task instead of gathered in one.
+    return everything.groupBy("key").agg(F.max_by("value", "_v").alias("value"))

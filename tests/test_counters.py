@@ -97,3 +97,19 @@ def test_client_writer_sends_absolute_values(spark, scratch):
     expected = {r.key: r.value for r in counters.to_counters(summary(spark)).collect()}
     assert set(sent) == set(expected)
     assert all(values == {expected[key]} for key, values in sent.items())
+
+
+def test_file_counter_store_keeps_the_newest_value(spark, scratch):
+    from plantpulse.sinks.counters import file_counter_writer, read_counter_store
+
+    write = file_counter_writer(scratch)
+    write(summary(spark), 0)
+    changed = spark.createDataFrame(
+        [("2400", Decimal("20"), Decimal("6"), Decimal("80.5"), 3)],
+        "device_id string, produced_total decimal(28,4), anomaly_total decimal(28,4), temperature_total decimal(28,4), log_count long",
+    )
+    write(changed, 1)
+    write(changed.limit(0), 2)  # a batch with no changed device writes nothing
+    store = {r.key: r.value for r in read_counter_store(spark, scratch).collect()}
+    assert store["DEVICE_2400"] == Decimal("20") and store["DEVICE_2400_C"] == Decimal("3")
+    assert store["DEVICE_7363_T"] == Decimal("35.9") and len(store) == 8
