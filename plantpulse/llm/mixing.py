@@ -138,8 +138,9 @@ def mix_documents(
         placed.select(
             "doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", *(["doc"] if carry else [])
         )
-        .repartitionByRange(first)
-        .sortWithinPartitions(first)
+        # The id spreads documents that are not taken, which have no position.
+        .repartitionByRange(first, "doc_id")
+        .sortWithinPartitions(first, "doc_id")
     )
 
 
