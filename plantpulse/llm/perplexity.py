@@ -126,8 +126,15 @@ def score_documents(docs: DataFrame, model: DataFrame) -> DataFrame:
     rows = docs.select(*row_key(), F.coalesce("text", F.lit("")).alias("text"))
     for shard in range(shards):
         own = F.coalesce(_shard(F.col("order"), F.col("gram"), shards), F.lit(shard)) == shard
-        table = model.where(own).toPandas().sort_values(["order", "gram"])
-        tables = spark.sparkContext.broadcast({int(o): (t["gram"].to_numpy(), t["value"].to_numpy()) for o, t in table.groupby("order")})
+        table = model.where(own).toArrow()
+        order, gram, value = (table[name].to_numpy() for name in ("order", "gram", "value"))
+        by_order = {}
+        for n in range(1 - ORDER, ORDER + 1):
+            keys, values = gram[order == n], value[order == n]
+            ranks = np.argsort(keys)
+            by_order[n] = keys[ranks], values[ranks]
+        tables = spark.sparkContext.broadcast(by_order)
+        del table, order, gram, value, by_order
         part = rows.mapInPandas(_scorer(tables, shard, shards), "key_id long, key_hash long, n_bytes long, surprise double")
         parts = part if parts is None else parts.unionByName(part)
     return parts.groupBy("key_id", "key_hash").agg(F.max("n_bytes").alias("n_bytes"), (F.sum("surprise") / F.count("*") * shards).alias("surprise"))
