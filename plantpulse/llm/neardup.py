@@ -21,8 +21,10 @@ WIDTH, SIMILARITY_PERCENT = 5, 80
 # Two documents 80 % alike miss every band of 4 samples with a chance of 5 in 100 million.
 BANDS, ROWS = 32, 4
 SAMPLES, BITS = BANDS * ROWS, 512
-# Five standard errors of the estimate from 128 samples.
-MARGIN = 0.2
+# Four standard errors of the estimate from 128 samples.
+MARGIN = 0.15
+# Rounds of comparing a bucket with one member before its open pairs are all compared.
+STAR_ROUNDS = 4
 
 _random = np.random.default_rng(20_240_501)
 FACTORS = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,10 +140,10 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SI
     doc_id reachable over links, itself included) and kept (it is that one).
 
     Documents with equal sets form a class. In each band's bucket, all classes are
-    first compared with one of them. Only those that this leaves in different
-    components are then compared with each other, until no bucket holds an untried
-    likely pair from two components. So a large group of copies costs about one
-    comparison per member.
+    compared with one of them, the centre. Buckets that this leaves with several
+    components get other centres in further rounds. Whatever is still apart is then
+    compared pair by pair, until no bucket holds an untried likely pair from two
+    components. So a large group of copies costs a few comparisons per member.
 
     A null or wordless text has no set and is linked with nothing. Repeated rows
     are copies of each other; a null id counts as larger than any other.
@@ -153,24 +155,35 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SI
     )
     buckets = classes.select("set_id", F.explode("bands").alias("bucket"))
     sketches = classes.select("set_id", "sketch")
-    centres = buckets.groupBy("bucket").agg(F.min("set_id").alias("a"), F.count("*").alias("size")).where("size > 1")
-    pairs = buckets.withColumnRenamed("set_id", "b").join(centres, "bucket").where("a < b")
     tried = links = classes.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    placed, number = buckets.withColumn("root", F.col("set_id")), 0
     while True:
+        if number < STAR_ROUNDS:
+            # One centre for all buckets of a group at first, then another in each bucket.
+            draw = F.xxhash64(F.lit(number), "bucket", "set_id") if number else F.col("set_id")
+            centre = F.min_by(F.struct(F.col("set_id").alias("centre"), F.col("root").alias("at")), draw)
+            centres = placed.groupBy("bucket").agg(centre.alias("c"), F.count("*").alias("size")).where("size > 1").select("bucket", "c.*")
+            pairs = placed.join(centres, "bucket").where("root != at")
+            pairs = pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
+        else:
+            pairs = placed.toDF("bucket", "a", "root_a").join(placed.toDF("bucket", "b", "root_b"), "bucket")
+            pairs = pairs.where("root_a != root_b and a < b").select("a", "b")
         likely = sketch_similarity(F.col("left"), F.col("right")) >= percent / 100 - MARGIN
-        near = pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+        near = pairs.distinct().join(tried, ["a", "b"], "left_anti")
         near = near.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b").where(likely)
         near = stored(near.select("a", "b"), "likely_pairs")
         if near.isEmpty():
-            break
+            if number >= STAR_ROUNDS:
+                break
+            number = STAR_ROUNDS
+            continue
+        number += 1
         tried = tried.unionByName(near)
         links = links.unionByName(_verified(near, docs, classes, width, percent))
-        roots = components(links)
-        placed = buckets.join(roots.toDF("set_id", "root"), "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
-        placed = stored(placed, "buckets")
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-        left = stored(placed.join(mixed, "bucket", "left_semi"), "open_buckets")
-        pairs = left.toDF("bucket", "a", "root_a").join(left.toDF("bucket", "b", "root_b"), "bucket").where("root_a != root_b and a < b")
+        placed = buckets.join(components(links).toDF("set_id", "root"), "set_id", "left")
+        placed = stored(placed.select("bucket", "set_id", F.coalesce("root", "set_id").alias("root")), "buckets")
+        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        placed = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"), "open_buckets")
     rooted = classes.select("set_id", "doc_id").join(components(links).toDF("set_id", "root"), "set_id", "left")
     rooted = stored(rooted.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")), "rooted_classes")
     groups = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
