@@ -44,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     mixed = mixing.mix_documents(docs, carry=docs.columns)
     copies = F.filter("copies", lambda copy: 2 * copy["words"] >= F.col("size"))
-    copies = mixed.select("doc", F.explode_outer(copies).alias("copy")).where("copy is not null")
-    return copies.repartitionByRange("copy.position", "doc.doc_id").sortWithinPartitions("copy.position").select("doc.*")
+    copies = mixed.select("doc_id", "doc", F.explode_outer(copies).alias("copy")).where("copy is not null")
+    placed = copies.select("doc_id", "doc", F.col("copy.position").alias("position"))
+    return mixing.in_training_order(placed, "position").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

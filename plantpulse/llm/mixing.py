@@ -87,7 +87,7 @@ def mix_documents(
     Returns one row per input row: doc_id, size (words), source_size, target
     (of its source), taken (words taken, repeats counted) and copies, an array
     of (position in training from 0 to 1, words). ``carry`` names input columns
-    to return in a struct ``doc``. Rows are range-sorted by first position.
+    to return in a struct ``doc``; :func:`in_training_order` sorts the result.
 
     A source is read in a fixed random order until its target is met, at most
     twice when ``most`` is 2; the document at the end may be taken in part. A
@@ -133,17 +133,16 @@ def mix_documents(
     )
     placed = placed.withColumn("copies", F.filter(passes, lambda c: c["words"] > 0))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
-    first = F.try_element_at("copies", F.lit(1))["position"]
-    return (
-        placed.select(
-            "doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", *(["doc"] if carry else [])
-        )
-        # The id spreads documents that are not taken, which have no position.
-        .repartitionByRange(first, "doc_id")
-        .sortWithinPartitions(first, "doc_id")
+    return placed.select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", *(["doc"] if carry else [])
     )
 
 
+def in_training_order(placed: DataFrame, position: str) -> DataFrame:
+    """Range-sort ``placed`` by ``position``; the id spreads documents that are not taken and have none."""
+    return placed.repartitionByRange(position, "doc_id").sortWithinPartitions(position, "doc_id")
+
+
 def _moment(done: Column, ramp: Column) -> Column:
     """When a source with this ramp has given the share ``done`` of its words.
 
@@ -157,6 +156,5 @@ def _moment(done: Column, ramp: Column) -> Column:
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a training mix takes from every document, with the first position in training."""
     mixed = mix_documents(read_table(spark, folder, "documents"))
-    return mixed.select(
-        "doc_id", "size", "source_size", "target", "taken", F.try_element_at("copies", F.lit(1))["position"].alias("position")
-    )
+    first = F.try_element_at("copies", F.lit(1))["position"].alias("position")
+    return in_training_order(mixed.select("doc_id", "size", "source_size", "target", "taken", first), "position")
