@@ -11,14 +11,21 @@ from plantpulse.schema import MEASURE_SQL, TOTAL_SQL
 # A finite decimal in plain or exponent notation with an optional sign, ASCII
 # digits only. NaN, Infinity, hex floats, type suffixes such as 1.5f and
 # grouping commas do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A thousand or more: no text of ordinary length then has a value between 0 and the largest total.
+EXTREME_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{3,}\z"
 
 
 def _number(text: Column, sql_type: str) -> Column:
     trimmed = trim_controls(text)
     # The cast rounds half up to four places and yields null when the value
     # does not fit the target precision.
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(sql_type))
+    # Casting takes time in proportion to the exponent, so absurd ones are settled here.
+    extreme = trimmed.rlike(EXTREME_EXPONENT) & (F.length(trimmed) < 900)
+    vanishes = trimmed.rlike(r"^[+-]?[0.]+[eE]") | trimmed.rlike(r"[eE]-[0-9]+\z")
+    settled = F.when(vanishes, F.lit(0).cast(sql_type))
+    valid = trimmed.rlike(NUMBER_PATTERN)
+    return F.when(valid & extreme, settled).when(valid, trimmed.try_cast(sql_type))
 
 
 def parse_measure(text: Column) -> Column:
@@ -42,5 +49,5 @@ def float32_measure(text: Column) -> Column:
 
 
 def truncate_whole(value: Column) -> Column:
-    """Truncate toward zero to a whole number (BIGINT)."""
-    return value.cast("bigint")
+    """Truncate toward zero to a whole number (BIGINT); null when it does not fit."""
+    return value.try_cast("bigint")

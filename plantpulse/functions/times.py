@@ -9,8 +9,7 @@ from plantpulse.functions.text import trim_controls
 
 # yyyy-MM-dd HH:mm:ss with in-range clock fields; the calendar date is checked
 # separately so that 2026-02-30 is rejected.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -22,5 +21,5 @@ def parse_event_time(text: Column) -> Column:
     real_date = F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd").isNotNull()
     return F.when(
         trimmed.rlike(EVENT_TIME_PATTERN) & real_date,
-        F.to_timestamp_ntz(trimmed, F.lit(EVENT_TIME_FORMAT)),
+        trimmed.try_cast("timestamp_ntz"),
     )

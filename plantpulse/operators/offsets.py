@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of consumer groups expanded per partition in one lag report.
-MAX_GROUPS = 10_000
 # Largest (group, partition) start table broadcast to the messages.
 MAX_BROADCAST_STARTS = 1_000_000
 
@@ -66,17 +64,8 @@ def start_positions(messages: DataFrame, commits: DataFrame, group_id: str) -> D
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per consumer group and topic partition: start, end, lag and pending messages."""
-    groups = [r[0] for r in commits.select("group_id").distinct().limit(MAX_GROUPS + 1).collect()]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} consumer groups; report them in slices")
-    ends = next_offsets(messages)
-    if not groups:
-        return ends.select(
-            F.lit(None).cast("string").alias("group_id"), "topic", "partition",
-            F.col("earliest_offset").alias("start_offset"), F.col("next_offset").alias("end_offset"),
-            F.lit(0).cast("bigint").alias("lag"), F.lit(0).cast("bigint").alias("pending_messages"),
-        ).limit(0)
-    per_group = ends.select("*", F.explode(F.array(*[F.lit(g) for g in groups])).alias("group_id"))
+    # The report itself has a row for every group and partition.
+    per_group = next_offsets(messages).crossJoin(commits.select("group_id").distinct())
     current = committed_offsets(commits).select("group_id", "topic", "partition", F.col("next_offset").alias("committed"))
     starts = per_group.join(current, ["group_id", "topic", "partition"], "left")
     start, _ = _choose_start(F.col("committed"), F.col("earliest_offset"), F.col("next_offset"))
@@ -107,11 +96,12 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def input_fingerprint(messages: DataFrame) -> str:
-    """A name for the set of messages read: a hash of every partition's offset range.
+    """A name for the set of messages read: their summed next offsets, then a hash of every partition's range.
 
     Two runs over the same messages get the same name, so a rerun after a
-    crash recognises work that already completed.
+    crash recognises work that already completed. A topic only grows, so names
+    sort by age.
     """
-    ranges = next_offsets(messages).orderBy("topic", "partition").collect()
-    text = ";".join(f"{r.topic}/{r.partition}/{r.earliest_offset}/{r.next_offset}/{r.message_count}" for r in ranges)
-    return hashlib.sha256(text.encode()).hexdigest()[:20]
+    part = F.xxhash64("topic", "partition", "earliest_offset", "next_offset", "message_count").cast("decimal(38,0)")
+    total, mixed = next_offsets(messages).agg(F.sum("next_offset"), F.sum(part)).first()
+    return f"{int(total or 0):020d}-{int(mixed or 0) % (1 << 64):016x}"

@@ -17,7 +17,7 @@ def quality_class(readings: DataFrame, line_col: str = "line") -> DataFrame:
     fields 3 to 5.
     """
     line = F.col(line_col)
-    well_formed = (F.col("field_count") >= 20) & F.col("device_id").rlike("^[0-9]+$") & has_measures()
+    well_formed = (F.col("field_count") >= 20) & F.col("device_id").rlike(r"^[0-9]+\z") & has_measures()
     quality = (
         F.when(line.isNull(), F.lit("null"))
         .when(is_blank(line), F.lit("blank"))

@@ -70,6 +70,13 @@ def malformed(readings: DataFrame) -> DataFrame:
     return readings.where(~has_measures()).withColumn("reason", malformed_reason())
 
 
+def for_totals(readings: DataFrame, position: list[str]) -> DataFrame:
+    """Only what totals and the quarantine need, so that little is kept in memory: the text only of malformed lines."""
+    line = F.when(~has_measures(), F.col("line")).alias("line")
+    kept = [c for c in position if c != "line"]
+    return readings.select(*kept, "device_id", "field_count", "produced", "anomalies", "temperature", line)
+
+
 class MalformedLineError(ValueError):
     """Raised when a run is told to fail on the first malformed line."""
 

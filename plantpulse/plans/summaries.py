@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from plantpulse.operators import metrics
 from plantpulse.operators.activity import daily_totals
 from plantpulse.operators.reports import list_reports
 from plantpulse.operators.counters import counter_totals
-from plantpulse.operators.readings import fail_on_malformed, has_measures, malformed
+from plantpulse.operators.readings import fail_on_malformed, for_totals, has_measures, malformed
 from plantpulse.plans import common
 from plantpulse.session import run_dir
-from plantpulse.sinks.files import write_quarantine
+from plantpulse.sinks.files import content_name, write_quarantine
 from plantpulse.sources.tables import read_table
 from plantpulse.sources.topic import topic_lines
 from plantpulse.sources.watch import restrict_to_devices
@@ -68,7 +67,7 @@ def quarantine_listed(
     if on_malformed != "quarantine":
         raise ValueError("on_malformed must be 'quarantine' or 'fail'")
     target = quarantine_dir or run_dir(readings.sparkSession, f"{job}/quarantine")
-    return write_quarantine(bad, target, uuid.uuid4().hex)
+    return write_quarantine(bad, target, content_name(bad))
 
 
 def filled_summary(readings: DataFrame, device_list: DataFrame) -> DataFrame:
@@ -96,17 +95,17 @@ def device_summary(
 def _summary_with_quarantine(readings, device_list, order, quarantine_dir, on_malformed, job) -> DataFrame:
     """Quarantine malformed lines and total the rest from one parse of the input.
 
-    The listed devices' parsed lines are kept (memory, spilling to disk) for
+    The fields that totals need are kept (memory, spilling to disk) for
     the two outputs; the small summary is written to the shared folder, the
     kept lines are released, and the written summary is returned.
     """
     spark = readings.sparkSession
-    kept = readings.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = for_totals(readings, order).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine_listed(kept, order, quarantine_dir, on_malformed, job)
         filled = metrics.with_mean_temperature(filled_summary(kept, device_list)).select(*SUMMARY_WITH_MEAN)
         target = run_dir(spark, f"{job}/summary")
-        filled.coalesce(1).write.mode("errorifexists").parquet(target)
+        filled.write.mode("errorifexists").parquet(target)
     finally:
         kept.unpersist()
     return spark.read.parquet(target)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from plantpulse.operators.readings import fail_on_malformed, has_measures, malfo
 from plantpulse.plans import common
 from plantpulse.schema import DEFAULT_WATCH_LIST
 from plantpulse.session import run_dir
-from plantpulse.sinks.files import read_latest, write_quarantine, write_version
+from plantpulse.sinks.files import content_name, read_latest, write_quarantine, write_version
 from plantpulse.sources.tables import read_table
 from plantpulse.sources.topic import decode_messages as decode
 from plantpulse.sources.topic import topic_lines
@@ -57,7 +56,7 @@ def malformed_lines(
         fail_on_malformed(bad, POSITION)
         return bad
     target = quarantine_dir or run_dir(spark, "malformed_lines")
-    written = write_quarantine(bad, target, uuid.uuid4().hex)
+    written = write_quarantine(bad, target, content_name(bad))
     return spark.read.parquet(written)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -41,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         # A single-machine session has no other hosts, so a local folder is shared.
         path = tempfile.mkdtemp(prefix="plantpulse-")
         spark.sparkContext.setCheckpointDir(path)

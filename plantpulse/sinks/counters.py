@@ -28,7 +28,7 @@ def file_counter_writer(store_dir: str) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, batch_id: int) -> None:
         if changed.isEmpty():
             return
-        write_version(to_counters(changed).coalesce(1), store_dir, f"{batch_id:012d}")
+        write_version(to_counters(changed), store_dir, f"{batch_id:012d}")
 
     return write
 

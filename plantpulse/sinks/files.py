@@ -95,6 +95,13 @@ def read_latest(spark: SparkSession, root: str, schema=None, fmt: str = "parquet
     return reader.load(version_path(root, versions[-1]))
 
 
+def content_name(rows: DataFrame) -> str:
+    """A name that equal sets of rows share, so that a rerun finds what it wrote before."""
+    mixed = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    count, total = rows.agg(F.count(F.lit(1)), mixed).first()
+    return f"{count:012d}-{int(total or 0) % (1 << 64):016x}"
+
+
 def write_quarantine(bad: DataFrame, path: str, run_id: str) -> str:
     """Set malformed lines aside under ``<path>/run=<run_id>``; reruns of a run skip."""
     return write_version(bad, f"{path.rstrip('/')}", f"run-{run_id}")

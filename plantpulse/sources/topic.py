@@ -45,15 +45,13 @@ def kafka_options(
     return options
 
 
-def starting_offsets(positions: DataFrame, max_partitions: int = 100_000) -> dict[str, dict[int, int]]:
+def starting_offsets(positions: DataFrame) -> dict[str, dict[int, int]]:
     """Kafka ``startingOffsets`` from a start-position table (topic, partition, start_offset).
 
     Lists every partition explicitly, including those a consumer group never
     committed, as the Kafka source requires.
     """
-    rows = positions.select("topic", "partition", "start_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} partitions")
+    rows = positions.select("topic", "partition", "start_offset").collect()
     offsets: dict[str, dict[int, int]] = {}
     for row in rows:
         offsets.setdefault(row["topic"], {})[int(row["partition"])] = int(row["start_offset"])
