@@ -26,7 +26,8 @@ LENGTH = 4096
 MAX_SEGMENTS = 64
 # Tokens or pieces gathered before packing; a fifth of the tokens stays, so that later sequences have a choice.
 POOL_TOKENS, POOL_PIECES = 1_000_000, 4_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
+BAR = "\x01"
 
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -46,14 +47,32 @@ def _encoder(tokenizer: str) -> Callable[[str], bytes]:
 
     encode = Tokenizer.from_str(tokenizer).encode_batch_fast
     known: dict[bytes, bytes] = {}
+    [bar] = encode([BAR], add_special_tokens=False)
+
+    def learn(new: list[bytes]) -> None:
+        """Encode many chunks as one text, with a mark between them that none contains."""
+        marked = [chunk for chunk in new if BAR.encode() in chunk]
+        plain = [chunk for chunk in new if BAR.encode() not in chunk]
+        text = f" {BAR} ".join(chunk.decode() for chunk in plain)
+        [found] = encode([text], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        ends = [*np.flatnonzero(ids == bar.ids[0]).tolist(), len(ids)] if len(bar.ids) == 1 else []
+        if len(ends) == len(plain):
+            start = 0
+            for chunk, end in zip(plain, ends, strict=True):
+                known[chunk] = ids[start:end].tobytes()
+                start = end + 1
+        else:
+            marked = new  # a vocabulary that uses the mark's id for something else too
+        for chunk, found in zip(marked, encode([c.decode() for c in marked], add_special_tokens=False), strict=True):
+            known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
 
     def ids(text: str) -> bytes:
         if len(known) > CACHED_WORDS:
             known.clear()
         chunks = text.encode().split()  # bytes split at ASCII white space only
-        new = list({chunk for chunk in chunks if chunk not in known})
-        for chunk, found in zip(new, encode([c.decode() for c in new], add_special_tokens=False), strict=True):
-            known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+        if new := list({chunk for chunk in chunks if chunk not in known}):
+            learn(new)
         return b"".join([known[chunk] for chunk in chunks])
 
     return ids
