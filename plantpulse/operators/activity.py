@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.operators.metrics import summarize, with_mean_temperature
@@ -126,54 +126,81 @@ def first_last_seen(readings: DataFrame) -> DataFrame:
     return per_device.where(F.col("log_count") > 0)
 
 
-def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, device_ids: list[str]) -> DataFrame:
+def totals_by_arrival_hour(readings: DataFrame, messages: DataFrame, devices: DataFrame) -> DataFrame:
     """Running totals of the listed devices after each hour of arrivals.
 
     ``readings`` are the listed devices' lines, valid or not; invalid lines
-    are skipped inside the sums.
-
-    Per-hour sums are pivoted to one row per hour with a column group per
-    device, so every hour with messages has a value for every device without
-    any join pairing hours with devices. The rows are then unpivoted and
-    accumulated per device: each device's running sums are one ordered
-    window holding as many rows as there are hours.
+    are skipped inside the sums. ``devices`` has one row per device. Every hour
+    with messages has a row for every device. Each device's running sums are one
+    ordered window holding as many rows as there are hours.
     """
-    hour_end = utc_hour_end(F.col("timestamp"))
-    hours = messages.select(hour_end.alias("batch_end")).distinct()
-    metrics = ["produced", "anomalies", "temperature", "n"]
+    hour_end = utc_hour_end(F.col("timestamp")).alias("batch_end")
+    measures = ["produced", "anomalies", "temperature"]
     ok = has_measures()
-    per_hour = (
-        readings.select(
-            hour_end.alias("batch_end"),
-            "device_id",
-            *[F.when(ok, F.col(c)).alias(c) for c in ("produced", "anomalies", "temperature")],
-            F.when(ok, F.lit(1)).alias("n"),
-        )
-        .groupBy("batch_end")
-        .pivot("device_id", device_ids)
-        .agg(*[F.sum(m).alias(m) for m in metrics])
-    )
-    grid = hours.join(per_hour, "batch_end", "left")
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(d).alias("device_id"),
-                    *[F.coalesce(F.col(f"`{d}_{m}`"), F.lit(0)).alias(m) for m in metrics],
-                )
-                for d in device_ids
-            ]
-        )
+    per_hour = readings.groupBy(hour_end, "device_id").agg(
+        *[F.sum(F.when(ok, F.col(c))).alias(c) for c in measures], F.count(F.when(ok, F.lit(1))).alias("n")
     )
-    long = grid.select("batch_end", rows.alias("r")).select("batch_end", "r.*")
+    # The report itself has a row for every hour and device.
+    grid = messages.select(hour_end).distinct().crossJoin(devices.select("device_id"))
+    rows = grid.join(per_hour, ["batch_end", "device_id"], "left")
     w = Window.partitionBy("device_id").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = long.select(
+    running = {name: F.coalesce(F.sum(name).over(w), F.lit(0)) for name in [*measures, "n"]}
+    out = rows.select(
         "batch_end",
         "device_id",
-        F.sum("produced").over(w).cast(TOTAL_SQL).alias("produced_total"),
-        F.sum("anomalies").over(w).cast(TOTAL_SQL).alias("anomaly_total"),
-        F.sum("temperature").over(w).cast(TOTAL_SQL).alias("temperature_total"),
-        F.sum("n").over(w).cast("bigint").alias("log_count"),
+        running["produced"].cast(TOTAL_SQL).alias("produced_total"),
+        running["anomalies"].cast(TOTAL_SQL).alias("anomaly_total"),
+        running["temperature"].cast(TOTAL_SQL).alias("temperature_total"),
+        running["n"].cast("bigint").alias("log_count"),
     )
     return with_mean_temperature(out)
 
+
+def silences(times: DataFrame, longer_than: int = 86_400) -> DataFrame:
+    """Periods of more than ``longer_than`` seconds in which a device reported nothing.
+
+    ``times`` has one row per device_id and event_time. A device whose last
+    reading is that much older than the newest of the fleet is still silent:
+    silent_until is null and its silence counts up to that newest reading.
+    """
+    newest = F.broadcast(times.agg(F.max("event_time").alias("newest")))
+    following = F.lead("event_time").over(Window.partitionBy("device_id").orderBy("event_time"))
+    spans = times.select("device_id", F.col("event_time").alias("silent_from"), following.alias("silent_until"))
+    length = F.coalesce("silent_until", "newest") - F.col("silent_from")
+    units = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    seconds = sum((F.extract(F.lit(unit), length) * n for unit, n in units.items()), F.lit(0)).cast("bigint")
+    spans = spans.crossJoin(newest).withColumn("silent_seconds", seconds)
+    return spans.where(F.col("silent_seconds") > longer_than).drop("newest")
+
+
+def anomaly_drivers(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Spearman's rank correlation of each measure with the anomaly count, per device.
+
+    ``readings`` are the listed devices' lines, valid or not. Equal pairs of
+    values are counted first, so ranks are taken over distinct pairs instead of
+    over all lines of a busy device. Tied values share their mean rank. The
+    correlation is null with fewer than two readings or a constant side.
+    """
+    names = ["produced", "temperature", *[f"sensor_{i:02d}" for i in range(1, 14)]]
+    values = [F.col("produced"), F.col("temperature"), *[F.col("sensors")[i] for i in range(13)]]
+    measures = F.array(*[F.struct(F.lit(n).alias("measure"), v.alias("x")) for n, v in zip(names, values)])
+    lines = readings.select("device_id", F.col("anomalies").alias("y"), has_measures().alias("ok"), F.explode(measures).alias("m"))
+    pairs = lines.groupBy("device_id", "m.measure", "m.x", "y").agg(F.count_if("ok").alias("n")).where("n > 0 and x is not null")
+    group = Window.partitionBy("device_id", "measure")
+
+    def rank(side: str) -> Column:
+        upto = F.sum("n").over(group.orderBy(side).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        return upto - (F.sum("n").over(Window.partitionBy("device_id", "measure", side)) - 1) / 2
+
+    # Ranks from 1 to N have the mean (N + 1) / 2.
+    middle = (F.sum("n").over(group) + 1) / 2
+    ranked = pairs.select("device_id", "measure", "n", (rank("x") - middle).alias("rx"), (rank("y") - middle).alias("ry"))
+    spread = F.sqrt(F.sum(F.col("n") * F.col("rx") * F.col("rx"))) * F.sqrt(F.sum(F.col("n") * F.col("ry") * F.col("ry")))
+    found = ranked.groupBy("device_id", "measure").agg(
+        F.sum("n").alias("readings"),
+        F.try_divide(F.sum(F.col("n") * F.col("rx") * F.col("ry")), spread).alias("rank_correlation"),
+    )
+    wanted = devices.select("device_id", F.explode(F.array(*[F.lit(n) for n in names])).alias("measure"))
+    return wanted.join(found, ["device_id", "measure"], "left").select(
+        "device_id", "measure", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"), "rank_correlation"
+    )

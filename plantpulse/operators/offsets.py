@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of consumer groups expanded per partition in one lag report.
-# Largest (group, partition) start table broadcast to the messages.
-MAX_BROADCAST_STARTS = 1_000_000
+# Messages are counted in blocks of so many offsets, or microseconds of arrival.
+OFFSET_BLOCK = 1 << 16
+TIME_BLOCK = 60_000_000
 
 
 def next_offsets(messages: DataFrame) -> DataFrame:
@@ -62,6 +63,28 @@ def start_positions(messages: DataFrame, commits: DataFrame, group_id: str) -> D
     return joined.select("topic", "partition", "committed", start.alias("start_offset"), source.alias("source"))
 
 
+def up_to_points(facts: DataFrame, points: DataFrame, width: int, combine: Callable[[str], Column]) -> DataFrame:
+    """What ``combine`` (F.sum or F.max) makes of each partition's values up to certain points.
+
+    ``facts`` hold topic, partition, at and value; ``points`` hold topic,
+    partition and at. Each distinct point gets ``before``, over the blocks of
+    ``width`` positions before its own, and ``within``, over its own block up to
+    and including the point; either is null without facts. Only blocks with a
+    point are read row by row, so a partition with a large share of the messages
+    is never gathered in one task, and no message is repeated per point.
+    """
+    keys = ["topic", "partition"]
+    asked = points.select(*keys, "at").distinct().select("*", F.lit(None).cast("bigint").alias("value"), F.lit(True).alias("asked"))
+    rows = facts.select(*keys, "at", "value", F.lit(False).alias("asked")).unionByName(asked)
+    rows = rows.withColumn("block", F.expr(f"at div {width}"))
+    blocks = rows.groupBy(*keys, "block").agg(combine("value").alias("total"), F.bool_or("asked").alias("has_point"))
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.withColumn("before", combine("total").over(earlier)).where("has_point").drop("total", "has_point")
+    so_far = Window.partitionBy(*keys, "block").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = rows.join(carried, [*keys, "block"]).withColumn("within", combine("value").over(so_far))
+    return inside.where("asked").select(*keys, "at", "before", "within")
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per consumer group and topic partition: start, end, lag and pending messages."""
     # The report itself has a row for every group and partition.
@@ -69,29 +92,38 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     current = committed_offsets(commits).select("group_id", "topic", "partition", F.col("next_offset").alias("committed"))
     starts = per_group.join(current, ["group_id", "topic", "partition"], "left")
     start, _ = _choose_start(F.col("committed"), F.col("earliest_offset"), F.col("next_offset"))
-    starts = starts.select("group_id", "topic", "partition", start.alias("start_offset"), F.col("next_offset").alias("end_offset"))
-    # Pending counts: each message meets the (few) groups of its partition.
-    # The start table has one row per group and partition; it is broadcast
-    # when that is at most MAX_BROADCAST_STARTS rows, so a partition holding
-    # a large share of the messages is not pulled into one task.
-    start_rows = starts.select("group_id", "topic", "partition", "start_offset")
-    if start_rows.limit(MAX_BROADCAST_STARTS + 1).count() <= MAX_BROADCAST_STARTS:
-        start_rows = F.broadcast(start_rows)
-    pending = (
-        messages.select("topic", "partition", "offset")
-        .join(start_rows, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("start_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("pending_messages"))
-    )
-    return starts.join(pending, ["group_id", "topic", "partition"], "left").select(
+    starts = starts.withColumn("start_offset", start).withColumn("at", F.col("start_offset") - 1)
+    facts = messages.select("topic", "partition", F.col("offset").alias("at"), F.lit(1).cast("bigint").alias("value"))
+    done = up_to_points(facts, starts, OFFSET_BLOCK, F.sum)
+    skipped = F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))
+    return starts.join(done, ["topic", "partition", "at"], "left").select(
         "group_id",
         "topic",
         "partition",
         "start_offset",
-        "end_offset",
-        (F.col("end_offset") - F.col("start_offset")).alias("lag"),
-        F.coalesce(F.col("pending_messages"), F.lit(0).cast("bigint")).alias("pending_messages"),
+        F.col("next_offset").alias("end_offset"),
+        (F.col("next_offset") - F.col("start_offset")).alias("lag"),
+        (F.col("message_count") - skipped).alias("pending_messages"),
+    )
+
+
+def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each group was behind after each of its commits.
+
+    One row per group, partition and commit time; of commits at the same time the
+    largest stands. ``end_offset`` is where the partition ended at that time: its
+    smallest offset when nothing had arrived yet, null when it has no messages.
+    A lag may be negative when a commit lies beyond the end.
+    """
+    history = commits.groupBy("group_id", "topic", "partition", "committed_at").agg(F.max("next_offset").alias("next_offset"))
+    history = history.withColumn("at", F.unix_micros("committed_at"))
+    facts = messages.select("topic", "partition", F.unix_micros("timestamp").alias("at"), F.col("offset").alias("value"))
+    ends = up_to_points(facts, history, TIME_BLOCK, F.max)
+    first = messages.groupBy("topic", "partition").agg(F.min("offset").alias("earliest_offset"))
+    end = F.coalesce(F.greatest("before", "within") + 1, F.col("earliest_offset"))
+    return history.join(ends, ["topic", "partition", "at"], "left").join(first, ["topic", "partition"], "left").select(
+        "group_id", "topic", "partition", "committed_at", "next_offset", end.alias("end_offset"),
+        (end - F.col("next_offset")).alias("lag"),
     )
 
 

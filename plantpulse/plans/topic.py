@@ -13,7 +13,7 @@ from plantpulse.operators.readings import fail_on_malformed, has_measures, malfo
 from plantpulse.plans import common
 from plantpulse.schema import DEFAULT_WATCH_LIST
 from plantpulse.session import run_dir
-from plantpulse.sinks.files import content_name, read_latest, write_quarantine, write_version
+from plantpulse.sinks.files import complete_versions, content_name, read_latest, write_quarantine, write_version
 from plantpulse.sources.tables import read_table
 from plantpulse.sources.topic import decode_messages as decode
 from plantpulse.sources.topic import topic_lines
@@ -102,6 +102,28 @@ def store_parsed_readings(
     return read_latest(spark, root)
 
 
+def reading_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """One stored history of the distinct readings of the topic, the spool files and the archive.
+
+    Readings are the same when all their fields are; topic_count, spool_count
+    and archive_count say how often each arrived. Readings without a device id or
+    with an invalid measure are left out. Each run writes a complete new version
+    of the table, which readers then take instead of the old one.
+    """
+    archive = read_table(spark, folder, "reading_archive")
+    archive = archive.withColumn("sensors", F.array(*[f"sensor_{i:02d}" for i in range(1, 14)]))
+    sources = {"topic": common.topic_readings(spark, folder), "spool": common.spool_readings(spark, folder), "archive": archive}
+    usable = has_measures() & (F.col("device_id") != F.lit(""))
+    # Unusable rows count as null: a filter would be pushed below the parsing and parse twice.
+    tagged = [rows.select(*READING_COLUMNS, F.when(usable, F.lit(name)).alias("source")) for name, rows in sources.items()]
+    counts = [F.count_if(F.col("source") == name).alias(f"{name}_count") for name in sources]
+    every = tagged[0].unionByName(tagged[1]).unionByName(tagged[2]).groupBy(*READING_COLUMNS).agg(*counts)
+    root = table_dir or run_dir(spark, "reading_history")
+    newest = (complete_versions(spark, root) or ["0"])[-1].split(".")[0]
+    write_version(every.where("topic_count + spool_count + archive_count > 0"), root, f"{int(newest) + 1:012d}")
+    return read_latest(spark, root)
+
+
 def next_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: earliest offset, next offset to read, message count."""
     return offsets.next_offsets(common.messages(spark, folder))
@@ -122,6 +144,12 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(common.messages(spark, folder), read_table(spark, folder, "offset_commits"))
 
 
+def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group was behind after each commit, in the offset store or on the broker."""
+    commits = read_table(spark, folder, "offset_commits").unionByName(read_table(spark, folder, "broker_commits"))
+    return offsets.consumer_lag_history(common.messages(spark, folder), commits)
+
+
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """How messages and keys spread over the topic partitions."""
     return quality.partition_skew(common.messages(spark, folder))
@@ -187,6 +215,16 @@ SELECT s.group_id, s.topic, s."partition", s.start_offset, s.end_offset, s.end_o
        (SELECT count(*) FROM topic_messages m WHERE m.topic = s.topic AND m."partition" = s."partition"
           AND m."offset" >= s.start_offset) AS pending_messages
 FROM starts s"""
+CONSUMER_LAG_HISTORY_SQL = """WITH history AS (
+  SELECT group_id, topic, "partition", committed_at, max(next_offset) AS next_offset
+  FROM (SELECT * FROM offset_commits UNION ALL BY NAME SELECT * FROM broker_commits) GROUP BY 1, 2, 3, 4),
+ends AS (
+  SELECT h.*, coalesce(
+    (SELECT max("offset") + 1 FROM topic_messages m
+     WHERE m.topic = h.topic AND m."partition" = h."partition" AND m."timestamp" <= h.committed_at),
+    (SELECT min("offset") FROM topic_messages m WHERE m.topic = h.topic AND m."partition" = h."partition")) AS end_offset
+  FROM history h)
+SELECT group_id, topic, "partition", committed_at, next_offset, end_offset, end_offset - next_offset AS lag FROM ends"""
 PARTITION_SKEW_REPORT_SQL = """WITH per_key AS (
   SELECT topic, "partition", "key", count(*) AS n FROM topic_messages GROUP BY 1, 2, 3),
 top AS (
@@ -260,3 +298,19 @@ SELECT source, device_id,
 FROM bad WHERE device_id IN (SELECT device_id FROM default_devices)
   AND (produced IS NULL OR anomalies IS NULL OR temperature IS NULL)
 GROUP BY 1, 2, 3"""
+READING_HISTORY_SQL = f"""WITH {common.TOPIC_READINGS_SQL},
+{common.SPOOL_READINGS_SQL},
+every AS (
+  SELECT 'topic' AS source, device_id, string_split(line, ',')[2] AS attr_1, string_split(line, ',')[3] AS attr_2,
+         produced, anomalies, temperature, {_SENSORS_SQL} AS sensors, event_time FROM topic_readings
+  UNION ALL
+  SELECT 'spool', device_id, string_split(line, ',')[2], string_split(line, ',')[3],
+         produced, anomalies, temperature, {_SENSORS_SQL}, event_time FROM spool_readings
+  UNION ALL
+  SELECT 'archive', device_id, attr_1, attr_2, produced, anomalies, temperature,
+         [{", ".join(f"sensor_{i:02d}" for i in range(1, 14))}], event_time FROM reading_archive)
+SELECT device_id, attr_1, attr_2, produced, anomalies, temperature, sensors, event_time,
+       count(*) FILTER (WHERE source = 'topic') AS topic_count, count(*) FILTER (WHERE source = 'spool') AS spool_count,
+       count(*) FILTER (WHERE source = 'archive') AS archive_count
+FROM every WHERE device_id <> '' AND produced IS NOT NULL AND anomalies IS NOT NULL AND temperature IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8"""

@@ -82,20 +82,19 @@ def read_topic_mirror(spark: SparkSession, path: str, streaming: bool = False, m
     return reader.parquet(path)
 
 
-def topic_lines(messages: DataFrame) -> DataFrame:
-    """Messages with a value, decoded to text, keeping their position.
+def message_lines(messages: DataFrame) -> DataFrame:
+    """Every message as text with its position: topic, partition, offset, timestamp, key, line.
 
-    Columns: topic, partition, offset, timestamp, key, line. A null value (a
-    tombstone) carries no line and is skipped.
+    The line is null for a null value (a tombstone), so that read positions can
+    still move past it.
     """
-    return messages.where(F.col("value").isNotNull()).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
-        decode_utf8(F.col("value")).alias("line"),
-    )
+    line = decode_utf8(F.col("value")).alias("line")
+    return messages.select("topic", "partition", "offset", "timestamp", "key", F.when(F.col("value").isNotNull(), line).alias("line"))
+
+
+def topic_lines(messages: DataFrame) -> DataFrame:
+    """The lines of :func:`message_lines`, without messages that carry none."""
+    return message_lines(messages.where(F.col("value").isNotNull()))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
