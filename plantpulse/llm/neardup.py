@@ -23,8 +23,6 @@ BANDS, ROWS = 32, 4
 SAMPLES, BITS = BANDS * ROWS, 512
 # Four standard errors of the estimate from 128 samples.
 MARGIN = 0.15
-# Rounds of comparing a bucket with one member before its open pairs are all compared.
-STAR_ROUNDS = 4
 
 _random = np.random.default_rng(20_240_501)
 FACTORS = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,24 +89,26 @@ def sketch_similarity(left: Column, right: Column) -> Column:
     return 1 + BITS / (4 * SAMPLES) * F.ln(1 - 2 * differing / BITS)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: set ids) whose full sets of runs are alike enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = docs.select("doc_id", "text").join(classes.join(ids, "set_id").select("doc_id"), "doc_id", "left_semi")
+def _run_sets(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """The full set of runs of each of ``classes`` (set_id, doc_id), as (set_id, runs)."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs = [shingles(text, width) for text in batch["text"]]
-            yield pd.DataFrame({"set_id": [set_id(r) for r in runs], "runs": [r.tobytes() for r in runs]})
+            yield pd.DataFrame({"set_id": [set_id(r) for r in runs], "runs": [r.view(np.int64) for r in runs]})
 
     # An id that repeats with another text brings that text along; a second copy of a set goes.
-    sets = stored(texts.mapInPandas(collect, "set_id long, runs binary").dropDuplicates(["set_id"]), "shingle_sets")
+    texts = docs.select("doc_id", "text").join(classes.select("doc_id"), "doc_id", "left_semi")
+    return stored(texts.mapInPandas(collect, "set_id long, runs array<long>").dropDuplicates(["set_id"]), "run_sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: set ids) whose full sets of runs are alike enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                x, y = np.frombuffer(left, dtype=np.uint64), np.frombuffer(right, dtype=np.uint64)
+            for x, y in zip(batch["left"], batch["right"], strict=True):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 alike.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[alike, ["a", "b"]]
@@ -117,6 +117,32 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int,
     return stored(pairs.mapInPandas(compare, "a long, b long"), "verified_pairs")
 
 
+def rare_run_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (set_id, root, runs) with different roots that may be ``percent`` % alike.
+
+    Each set's runs are ranked from the rarest to the most frequent. The first run
+    that two sets share leaves at most the rest of either set for them to have in
+    common, so sets that are alike enough share one near the start. No such pair is
+    missed, while changed copies of one text, whose rarest runs are their own
+    changes, hardly ever meet.
+    """
+    runs = sets.select("set_id", F.explode("runs").alias("run"))
+    repeated = runs.groupBy("run").agg(F.count("*").alias("sets")).where("sets > 1")
+    ranked = runs.join(repeated, "run").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("sets", "run"))).alias("ranked"))
+    ranked = ranked.join(sets.select("set_id", "root", F.size("runs").cast("long").alias("size")), "set_id")
+    # Runs of one set only come first; they pair with nothing and just take up ranks.
+    alone = F.col("size") - F.size("ranked")
+    ranked = ranked.select("set_id", "root", "size", alone.alias("alone"), F.posexplode("ranked").alias("at", "entry"))
+    first = ranked.select("entry.run", "set_id", "root", "size", (F.col("size") - F.col("alone") - F.col("at")).alias("rest"))
+    first = stored(first.where(100 * F.col("rest") >= percent * F.col("size")), "rare_runs")
+    # The smaller set of a pair has less to spare.
+    small = first.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    x, y = small.alias("x"), first.alias("y")
+    fits = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
+    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.size") <= F.col("y.size")) & (F.col("x.root") != F.col("y.root")) & fits)
+    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each id in ``links`` (a, b) can reach, as (id, root)."""
     links = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
@@ -140,10 +166,10 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SI
     doc_id reachable over links, itself included) and kept (it is that one).
 
     Documents with equal sets form a class. In each band's bucket, all classes are
-    compared with one of them, the centre. Buckets that this leaves with several
-    components get other centres in further rounds. Whatever is still apart is then
-    compared pair by pair, until no bucket holds an untried likely pair from two
-    components. So a large group of copies costs a few comparisons per member.
+    compared with one of them, the centre: the one that shares most buckets with
+    others, which in a group of changed copies is the text they come from. Classes
+    whose buckets still hold several components are then paired through their rarest
+    runs. So a large group of copies costs a few comparisons per member.
 
     A null or wordless text has no set and is linked with nothing. Repeated rows
     are copies of each other; a null id counts as larger than any other.
@@ -154,36 +180,22 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SI
         full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes"
     )
     buckets = classes.select("set_id", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(buckets.join(sizes, "bucket"), "shared_buckets")
+    company = shared.groupBy("set_id").agg(F.sum("size").alias("company"))
+    centres = shared.join(company, "set_id").groupBy("bucket").agg(F.max_by("set_id", F.struct("company", "set_id")).alias("centre"))
+    pairs = shared.join(centres, "bucket").where("set_id != centre")
+    pairs = pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
     sketches = classes.select("set_id", "sketch")
-    tried = links = classes.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    placed, number = buckets.withColumn("root", F.col("set_id")), 0
-    while True:
-        if number < STAR_ROUNDS:
-            # One centre for all buckets of a group at first, then another in each bucket.
-            draw = F.xxhash64(F.lit(number), "bucket", "set_id") if number else F.col("set_id")
-            centre = F.min_by(F.struct(F.col("set_id").alias("centre"), F.col("root").alias("at")), draw)
-            centres = placed.groupBy("bucket").agg(centre.alias("c"), F.count("*").alias("size")).where("size > 1").select("bucket", "c.*")
-            pairs = placed.join(centres, "bucket").where("root != at")
-            pairs = pairs.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
-        else:
-            pairs = placed.toDF("bucket", "a", "root_a").join(placed.toDF("bucket", "b", "root_b"), "bucket")
-            pairs = pairs.where("root_a != root_b and a < b").select("a", "b")
-        likely = sketch_similarity(F.col("left"), F.col("right")) >= percent / 100 - MARGIN
-        near = pairs.distinct().join(tried, ["a", "b"], "left_anti")
-        near = near.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b").where(likely)
-        near = stored(near.select("a", "b"), "likely_pairs")
-        if near.isEmpty():
-            if number >= STAR_ROUNDS:
-                break
-            number = STAR_ROUNDS
-            continue
-        number += 1
-        tried = tried.unionByName(near)
-        links = links.unionByName(_verified(near, docs, classes, width, percent))
-        placed = buckets.join(components(links).toDF("set_id", "root"), "set_id", "left")
-        placed = stored(placed.select("bucket", "set_id", F.coalesce("root", "set_id").alias("root")), "buckets")
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        placed = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"), "open_buckets")
+    likely = sketch_similarity(F.col("left"), F.col("right")) >= percent / 100 - MARGIN
+    near = pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b").where(likely).select("a", "b")
+    sets = _run_sets(docs, classes.join(company, "set_id", "left_semi"), width)
+    links = _verified(near, sets, percent)
+    placed = shared.join(components(links).toDF("set_id", "root"), "set_id", "left")
+    placed = stored(placed.select("bucket", "set_id", F.coalesce("root", "set_id").alias("root")), "buckets")
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = placed.join(mixed, "bucket", "left_semi").select("set_id", "root").distinct()
+    links = links.unionByName(_verified(rare_run_pairs(sets.join(apart, "set_id"), percent), sets, percent))
     rooted = classes.select("set_id", "doc_id").join(components(links).toDF("set_id", "root"), "set_id", "left")
     rooted = stored(rooted.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")), "rooted_classes")
     groups = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
