@@ -140,7 +140,7 @@ def rare_run_pairs(sets: DataFrame, percent: int) -> DataFrame:
     x, y = small.alias("x"), first.alias("y")
     fits = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
     met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.size") <= F.col("y.size")) & (F.col("x.root") != F.col("y.root")) & fits)
-    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    return stored(met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(), "rare_pairs")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -195,7 +195,10 @@ def group_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = SI
     placed = stored(placed.select("bucket", "set_id", F.coalesce("root", "set_id").alias("root")), "buckets")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = placed.join(mixed, "bucket", "left_semi").select("set_id", "root").distinct()
-    links = links.unionByName(_verified(rare_run_pairs(sets.join(apart, "set_id"), percent), sets, percent))
+    rare = rare_run_pairs(sets.join(apart, "set_id"), percent)
+    # Few sets are left to compare: choose them before their runs are shuffled for either side.
+    left = sets.join(rare.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id", "left_semi")
+    links = links.unionByName(_verified(rare, left, percent))
     rooted = classes.select("set_id", "doc_id").join(components(links).toDF("set_id", "root"), "set_id", "left")
     rooted = stored(rooted.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")), "rooted_classes")
     groups = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
