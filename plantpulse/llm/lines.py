@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCUMENTS = 20
 # A document is depleted when less than this share of its text is left.
 MIN_KEPT_SHARE = 0.2
+# Near copies agree in a band of samples, and in this many of all samples.
+BAND, MIN_AGREEING = 4, 24
+MASKS = [int(mask) for mask in np.random.default_rng(20_240_607).integers(-(1 << 63), (1 << 63) - 1, 32)]
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -87,11 +91,9 @@ def _row_key() -> list[Column]:
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: document key, host, at (line number), line and twin (hashes), chars.
+    """One row per line with a word: document key, host, at (line number), line (hash), chars.
 
-    Letters are lower-cased and outer white space goes before hashing. ``twin`` is the smallest hash among the document's other lines:
-    copies and near copies of one document have the same, so they can be
-    counted as one.
+    Letters are lower-cased and outer white space goes before hashing.
     """
     rows = F.transform(
         F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"),
@@ -100,18 +102,44 @@ def _line_rows(docs: DataFrame) -> DataFrame:
             lambda s: F.struct(i.alias("at"), F.when(s != "", F.xxhash64(s)).alias("line"), F.length(s).alias("chars")),
         ),
     )
-    found = docs.select(
-        *_row_key(), F.coalesce("source", F.lit("")).alias("host"), F.filter(rows, lambda r: r["line"].isNotNull()).alias("rows")
-    )
-    low = F.array_min(F.transform("rows", lambda r: r["line"]))
-    found = found.withColumn("low", low)
-    found = found.withColumn(
-        "next", F.array_min(F.transform(F.filter("rows", lambda r: r["line"] != F.col("low")), lambda r: r["line"]))
-    )
-    twin = F.when(F.col("line") == F.col("low"), F.coalesce("next", F.lit(0))).otherwise(F.col("low"))
     # The outer form: the plain one adds a filter that computes the rows again.
-    lines = found.select("key_id", "key_hash", "host", "low", "next", F.inline_outer("rows"))
-    return lines.where("line is not null").withColumn("twin", twin)
+    lines = docs.select(*_row_key(), F.coalesce("source", F.lit("")).alias("host"), F.inline_outer(rows))
+    return lines.where("line is not null")
+
+
+def _samples(text: Column) -> Column:
+    """MinHash samples of the three-word runs of a whole text; a shorter text is one run."""
+
+    def runs(words: Column) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+        return F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(3)]))
+
+    def least(hashes: Column) -> Column:
+        found = [F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask)))) for mask in MASKS]
+        return F.array(*[F.shiftright(low.bitwiseXOR(F.lit(mask)), 32).cast("int") for low, mask in zip(found, MASKS, strict=True)])
+
+    return let(let(F.split(one_spaced(F.lower(text)), " "), runs), least)
+
+
+def _copy_groups(docs: DataFrame) -> DataFrame:
+    """Group near copies among each host's ``docs``, as (key_id, key_hash, copy_of); others are groups of their own.
+
+    Documents that agree in a band of samples meet in a bucket. Those that agree
+    with its first document in most samples too are copies, and each joins the
+    largest bucket where it is one.
+    """
+    sampled = docs.select(*_row_key(), F.coalesce("source", F.lit("")).alias("host"), _samples(F.col("text")).alias("samples"))
+    sampled = stored(sampled.dropDuplicates(["key_id", "key_hash"]), "line_holders")
+    bands = [F.xxhash64("host", F.lit(at), F.slice("samples", at + 1, BAND)) for at in range(0, len(MASKS), BAND)]
+    met = sampled.select("key_id", "key_hash", "samples", F.explode(F.array(*bands)).alias("bucket"))
+    buckets = met.groupBy("bucket").agg(F.count("*").alias("size"), F.min("samples").alias("first")).where("size > 1")
+    agreeing = F.size(F.filter(F.zip_with("samples", "first", lambda x, y: x == y), lambda same: same))
+    near = met.join(buckets, "bucket").where(agreeing >= MIN_AGREEING)
+    near = near.groupBy("key_id", "key_hash").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
+    alone = F.xxhash64("key_id", "key_hash")
+    return sampled.select("key_id", "key_hash").join(near, ["key_id", "key_hash"], "left").select(
+        "key_id", "key_hash", F.coalesce("bucket", alone).alias("copy_of")
+    )
 
 
 def frequent_lines(
@@ -119,17 +147,22 @@ def frequent_lines(
 ) -> DataFrame:
     """Lines (host, line) in more than ``max_share`` of a host's documents and in over ``min_documents``.
 
-    Copies of one document count once. Hosts are values of ``source``; a null is
-    a host of its own.
+    Copies and near copies of one document, judged by its whole text, count once.
+    Hosts are values of ``source``; a null is a host of its own.
     """
     sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("host")).agg(F.count("*").alias("host_documents"))
-    held = _line_rows(docs).select("host", "line", "twin").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-    return (
-        held.where(F.col("documents") > min_documents)
-        .join(sizes, "host")
-        .where(F.col("documents") > max_share * F.col("host_documents"))
-        .select("host", "line", "documents")
-    )
+
+    def often(held: DataFrame) -> DataFrame:
+        enough = held.where(F.col("documents") > min_documents).join(sizes, "host")
+        return enough.where(F.col("documents") > max_share * F.col("host_documents")).select("host", "line", "documents")
+
+    # Lines that are too rare with all copies counted need no closer look.
+    lines = _line_rows(docs)
+    likely = stored(often(lines.groupBy("host", "line").agg(F.count("*").alias("documents"))), "likely_lines")
+    holders = stored(lines.join(likely.select("host", "line"), ["host", "line"]).select("host", "line", "key_id", "key_hash").distinct(), "holders")
+    keyed = docs.select("*", *_row_key()).join(holders.select("key_id", "key_hash").distinct(), ["key_id", "key_hash"], "left_semi")
+    held = holders.join(_copy_groups(keyed.select(*docs.columns)), ["key_id", "key_hash"])
+    return often(held.groupBy("host", "line").agg(F.count_distinct("copy_of").alias("documents")))
 
 
 def clean_documents(

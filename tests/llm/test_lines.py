@@ -42,3 +42,15 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert got[0].clean_text == own(0) and got[0].doc.n_words == 3 and got[0].doc.lang == "en"
     assert got[101].clean_text == menu and got[203].removed_chars == 0
     assert clean_documents(docs.limit(0)).collect() == []
+
+
+def test_lines_on_every_page_go_however_many_pages_share(spark):
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    template = [words(name, 4) for name in ("header", "menu", "search", "login", "terms", "footer")]
+    page = lambda i: "\n".join([*template[:4], words(f"p{i}a", 40), words(f"p{i}b", 40), *template[4:]])
+    copied = words("c", 100).split(" ")
+    copy = lambda i: "\n".join(" ".join("new" if k == 2 * i else w for k, w in enumerate(copied) if k // 20 == part) for part in range(5))
+    rows = [(i, page(i), "a") for i in range(22)] + [(100 + i, copy(i), "b") for i in range(40)]
+    got = {r.doc_id: r for r in clean_documents(spark.createDataFrame([(*r, "en", 3) for r in rows], COLUMNS)).collect()}
+    assert {got[i].removed_chars for i in range(22)} == {sum(map(len, template))}
+    assert {got[100 + i].removed_chars for i in range(40)} == {0}  # one changed word each: still one document
