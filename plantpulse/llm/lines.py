@@ -17,7 +17,7 @@ MAX_REPEATED_PERCENT = 50
 # least so many documents, hold it.
 MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCUMENTS = 20
-# A document is depleted when less than this share of its text is left.
+# A document is depleted when less than this share of its lines' characters is left.
 MIN_KEPT_SHARE = 0.2
 # Near copies agree in a band of samples, and in this many of all samples.
 BAND, MIN_AGREEING = 4, 24
@@ -107,6 +107,12 @@ def _line_rows(docs: DataFrame) -> DataFrame:
     return lines.where("line is not null")
 
 
+def _line_chars(text: Column) -> Column:
+    """Characters of a text's lines, measured as in :func:`_line_rows`: without line breaks and outer white space."""
+    lengths = F.transform(F.split(F.lower(text), "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE))))
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
+
+
 def _samples(text: Column) -> Column:
     """MinHash samples of the three-word runs of a whole text; a shorter text is one run."""
 
@@ -193,7 +199,7 @@ def clean_documents(
     measured = docs.select(
         *_row_key(),
         "doc_id",
-        F.length("text").alias("chars"),
+        _line_chars(F.col("text")).alias("chars"),
         text_measures(F.col("text")).alias("measures"),
         *([F.struct(*docs.columns).alias("doc")] if with_text else []),
     ).select("*", "measures.*").join(removed, ["key_id", "key_hash"], "left")

@@ -54,3 +54,13 @@ def test_lines_on_every_page_go_however_many_pages_share(spark):
     got = {r.doc_id: r for r in clean_documents(spark.createDataFrame([(*r, "en", 3) for r in rows], COLUMNS)).collect()}
     assert {got[i].removed_chars for i in range(22)} == {sum(map(len, template))}
     assert {got[100 + i].removed_chars for i in range(40)} == {0}  # one changed word each: still one document
+
+
+def test_a_document_that_loses_every_line_is_rejected_whatever_its_indentation(spark):
+    common = [f"shared line{i % 10}" if i < 10 else f"l{i:02} a{i:02} b{i:02} c" for i in range(60)]
+    own = lambda i: "\n".join(f"{i}w{k} {i}v{k} {i}u{k}" for k in range(100))
+    rows = [(i, "\n".join(common) + "\n" + own(i), "a") for i in range(25)]
+    rows.append((100, "\n\n".join("    " + line for line in common), "a"))
+    got = {r.doc_id: r for r in clean_documents(spark.createDataFrame([(*r, "en", 3) for r in rows], COLUMNS), with_text=True).collect()}
+    assert not got[100].base_failed and got[100].clean_text.strip() == "" and not got[100].kept
+    assert all(got[i].kept for i in range(25))
