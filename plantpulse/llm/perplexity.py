@@ -24,6 +24,7 @@ SHARD_ROWS = 8_000_000
 FENCE = 4.0
 # Short texts are judged as if this many bytes of typical text stood beside them.
 PRIOR_BYTES = 200
+# Fewer trusted documents than this say too little about their language to reject others.
 MIN_TRUSTED = 50
 CHUNK = 1 << 20
 START = b"\n" * (ORDER - 1)
@@ -136,6 +137,9 @@ def score_documents(docs: DataFrame, model: DataFrame) -> DataFrame:
         tables = spark.sparkContext.broadcast(by_order)
         del table, order, gram, value, by_order
         part = rows.mapInPandas(_scorer(tables, shard, shards), "key_id long, key_hash long, n_bytes long, surprise double")
+        # Written at once, so that only one shard is held at a time.
+        part = stored(part, "shard_scores")
+        tables.destroy()
         parts = part if parts is None else parts.unionByName(part)
     return parts.groupBy("key_id", "key_hash").agg(F.max("n_bytes").alias("n_bytes"), (F.sum("surprise") / F.count("*") * shards).alias("surprise"))
 
@@ -183,22 +187,27 @@ def judge_quality(docs: DataFrame, labels: DataFrame, fence: float = FENCE) -> D
 
     Trusted are documents that ``labels`` (doc_id, quality, toxic) marks as good
     and not toxic. Returns one row per distinct document: doc_id, key_id, key_hash,
-    lang, n_bytes, perplexity (per byte), threshold and kept. The threshold comes
-    from quartiles of trusted text in that language, or in all languages where it
-    has too little. Empty texts have perplexity null and are not kept. Without any
-    trusted text, everything else is kept.
+    lang, n_bytes, perplexity (per byte), threshold and kept. Empty texts have
+    perplexity null and are not kept.
+
+    Texts are cut into two halves by hash, and each half is scored by a model of
+    the other's trusted text. So no text, trusted or not, meets a model that has
+    seen it, and the quartiles of a language's trusted text hold for its other
+    texts too. A language with too little trusted text for quartiles has threshold
+    null, and its documents are kept.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    model = fit_model(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    texts = docs.select("doc_id", "text")
+    models = [fit_model(texts.where(half != own).join(trusted, "doc_id", "left_semi")) for own in range(2)]
+    scores = [score_documents(texts.where(half == own), model) for own, model in enumerate(models)]
     named = docs.select("doc_id", *row_key(), F.coalesce("lang", F.lit("")).alias("lang")).dropDuplicates(["key_id", "key_hash"])
-    scored = stored(score_documents(docs, model).join(named, ["key_id", "key_hash"]), "document_scores")
+    scored = stored(scores[0].unionByName(scores[1]).join(named, ["key_id", "key_hash"]), "document_scores")
     mean = F.round(F.col("surprise") / F.nullif("n_bytes", F.lit(0)), 3)
     quartiles = F.percentile(mean, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     good = scored.join(trusted, "doc_id", "left_semi").where(F.col("n_bytes") >= PRIOR_BYTES)
-    pooled = good.agg(quartiles.alias("q")).first()["q"] or [None] * 3
     by_lang = good.groupBy("lang").agg(quartiles.alias("q"), F.count("*").alias("size")).where(F.col("size") >= MIN_TRUSTED)
-    q = F.coalesce("q", F.array(*[F.lit(x).cast("double") for x in pooled]))
-    judged = scored.join(by_lang.select("lang", "q"), "lang", "left").withColumn("q", q)
+    judged = scored.join(by_lang.select("lang", "q"), "lang", "left")
     limit = F.col("q")[2] + fence * (F.col("q")[2] - F.col("q")[0])
     steadied = (F.col("surprise") + PRIOR_BYTES * F.col("q")[1]) / (F.col("n_bytes") + PRIOR_BYTES)
     return judged.select(

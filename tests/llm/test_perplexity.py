@@ -33,6 +33,17 @@ def test_held_out_labels_are_told_apart(spark, data_root):
     assert rates[1] > 0.99 and rates[0] < 0.15
 
 
+def test_clean_text_of_languages_with_few_or_no_labels_is_kept(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang in ('en', 'es', 'de')")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality = 1 and toxic = 0")
+    clean = labels.join(docs.select("doc_id", "lang"), "doc_id")
+    few = clean.where("lang = 'es'").orderBy("doc_id").limit(70)
+    known = clean.where("lang = 'en'").unionByName(few).select(*labels.columns)
+    unseen = judge_quality(docs, known).join(clean.select("doc_id"), "doc_id").join(known, "doc_id", "left_anti")
+    rates = {r.lang: r.kept for r in unseen.groupBy("lang").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert rates["de"] == 1 and rates["es"] > 0.98
+
+
 def test_odd_rows(spark):
     columns = "doc_id long, text string, lang string, kept int"
     docs = spark.createDataFrame([(1, None, "en", 1), (2, "", None, 1), (3, "word", None, 1), (3, "word", None, 1), (None, "x", "en", 1)], columns)
