@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm.common import stored
@@ -58,28 +58,71 @@ def argument_problems(tool: Column, arguments: Column, tools: Mapping[str, Mappi
     return found
 
 
+def _after_calls(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add to ``rows`` (conv_id, call_id, turn, before, ...) the last call of their id so far, as ``head``.
+
+    Of calls in one turn the first is named. With ``before``, only calls of earlier
+    turns count. A row without a turn comes after all calls.
+    """
+    marks = calls.where("place = 1").select(*KEY, "turn", "head", F.lit(1).alias("rank"))
+    rows = rows.withColumn("rank", F.when(F.col("before"), 0).otherwise(2)).drop("before")
+    late = F.when(F.col("rank") != 1, F.col("turn").isNull()).otherwise(False)
+    so_far = Window.partitionBy(*KEY).orderBy(late, "turn", "rank")
+    met = rows.unionByName(marks, allowMissingColumns=True).withColumn("head", F.last("head", True).over(so_far))
+    return met.where("rank != 1").drop("rank")
+
+
+def _numbered_needs(calls: DataFrame) -> DataFrame:
+    """``calls`` for :func:`call_levels`: ids and needs carry the number of the call that they mean."""
+    own = F.struct("call_id", F.col("number").alias("number"))
+    needs = calls.select("conv_id", own.alias("own"), "turn", F.explode("needs").alias("call_id")).where("call_id is not null")
+    # A call that needs its own id means an earlier call, if there is one.
+    found = _after_calls(needs.withColumn("before", F.col("call_id") == F.col("own.call_id")).withColumn("head", F.lit(None).cast("int")), calls)
+    # Without an earlier call, the first later one is meant.
+    meant = F.struct("call_id", F.coalesce("head", F.lit(1)).alias("number"))
+    needs = found.groupBy("conv_id", F.col("own").alias("call_id")).agg(F.collect_set(meant).alias("needs"))
+    return calls.select("conv_id", own.alias("call_id")).join(needs, KEY, "left")
+
+
 def link_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Join ``calls`` (conv_id, turn, call_id, tool, arguments, needs) with ``results`` (conv_id, turn, call_id, content).
 
-    Returns one row per conversation and call id: conv_id, call_id, level (see
-    :func:`call_levels`), turn, problems and record, the exchange as canonical JSON:
-    keys sorted at every depth and no spaces. Sorting a conversation by level, turn
-    and call_id puts every call after those it needs.
+    Returns one row per call, and one per result that belongs to none: conv_id,
+    call_id, level (see :func:`call_levels`), turn, problems and record, the exchange
+    as canonical JSON: keys sorted at every depth and no spaces. Sorting a
+    conversation by level, turn and call_id puts every call after those it needs.
 
-    Of calls or results that share an id, the one with the lowest turn counts. A
-    call without result, a result without call and a call in a circle are
-    reported as problems. Rows with a null id are left out.
+    An id may be used again in a later turn: a call is linked to the result that
+    follows it, in its own turn or before the id's next call, and a need means the
+    last call of that id so far. Further calls of an id in one turn, and further
+    results before its next call, are reported as a repeated id. So are a call
+    without result, a result without call, a call in a circle, and rows without
+    conversation or call id, which are linked with nothing.
     """
-    called = F.min(F.struct("turn", "tool", "arguments", "needs")).alias("call")
-    calls = stored(calls.groupBy(*KEY).agg(called).select(*KEY, "call.*").where("conv_id is not null and call_id is not null"), "calls")
-    answers = results.groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("answer")).where("conv_id is not null and call_id is not null")
-    parsed = calls.withColumn("arguments", F.try_parse_json("arguments")).withColumn("called", F.lit(True))
-    linked = parsed.drop("needs").join(answers, KEY, "full").join(call_levels(calls), KEY, "left")
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    in_order = ["tool", "arguments", "needs"]
+    number = F.row_number().over(Window.partitionBy(*KEY).orderBy("turn", *in_order))
+    place = F.row_number().over(Window.partitionBy(*KEY, "turn").orderBy(*in_order))
+    # head is the number of the first call of the id in the same turn.
+    placed = calls.where(named).select(*KEY, "turn", *in_order, number.alias("number"), place.alias("place"))
+    known = stored(placed.withColumn("head", F.col("number") - F.col("place") + 1), "calls")
+    answers = results.where(named).select(*KEY, "turn", "content", F.lit(False).alias("before"), F.lit(None).cast("int").alias("head"))
+    answers = _after_calls(answers, known).withColumn("head", F.coalesce("head", F.lit(0)))
+    place = F.row_number().over(Window.partitionBy(*KEY, "head").orderBy(F.col("turn").asc_nulls_last(), "content"))
+    answers = answers.select(*KEY, "head", place.alias("place"), F.struct("turn", "content").alias("answer"))
+    levels = call_levels(_numbered_needs(known)).select("conv_id", "call_id.*", "level")
+    linked = known.withColumn("called", F.lit(True)).join(answers, [*KEY, "head", "place"], "full").join(levels, [*KEY, "number"], "left")
+    nameless = calls.where(~named).select(*KEY, "turn", "tool", "arguments", F.lit(True).alias("called")).unionByName(
+        results.where(~named).select(*KEY, F.struct("turn", "content").alias("answer")), allowMissingColumns=True
+    )
+    linked = linked.drop("needs", "number", "head").unionByName(nameless, allowMissingColumns=True)
+    linked = linked.withColumn("arguments", F.try_parse_json("arguments"))
     problem = lambda wrong, text: F.when(wrong, F.lit(text))
     orphan = F.col("called").isNull()
     problems = F.array_compact(F.array(
+        problem(~named, "no id"), problem(F.col("place") > 1, "repeated id"),
         problem(orphan, "result without call"), problem(F.col("answer").isNull(), "call without result"),
-        problem(~orphan & F.col("level").isNull(), "needs itself"),
+        problem(named & ~orphan & F.col("level").isNull(), "needs itself"),
     ))
     wrong = F.when(orphan, F.array().cast("array<string>")).otherwise(argument_problems(F.col("tool"), F.col("arguments"), tools))
     record = F.to_json(F.struct("arguments", "call_id", F.col("answer.content").alias("result"), "tool"))
