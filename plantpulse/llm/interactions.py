@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import string
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import permutations
@@ -31,10 +32,12 @@ SHORT, REPETITIVE, SHOUTING, SYMBOLS, REPEAT, GOOD, TOXIC = (1 << k for k in ran
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT = 200, 50, 3
 CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that start no character
 MICRO_BATCHES = 4
+# Texts share a bucket of state, as calling Python for each text costs more than its work.
+BUCKETS, BUCKET_DOCUMENTS = 4096, 64
 NO_ID = (1 << 63) - 1
 
 # One row per text and Arrow batch: its first document, and counts of the others as JSON.
-FIRSTS = "text_key binary, doc_id long, part string, mask int, repeats string"
+FIRSTS = "text_key string, doc_id long, part string, mask int, repeats string"
 CHANGES = "part string, mask int, documents long"
 
 
@@ -59,13 +62,13 @@ def _masked(docs: DataFrame) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"].astype("Int64"),
                     "part": batch["part"],
-                    "text_key": [blake2b(text, digest_size=16).digest() for text in texts],
+                    "text_key": [blake2b(text, digest_size=16).hexdigest() for text in texts],
                     "mask": [text_mask(text) for text in texts],
                 }
             )
 
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(judge, "doc_id long, part string, text_key binary, mask int")
+    return rows.mapInPandas(judge, "doc_id long, part string, text_key string, mask int")
 
 
 def _firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +77,7 @@ def _firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batch = batch.sort_values(["text_key", "doc_id", "part", "mask"])
         later = batch.duplicated("text_key")
         counts = batch[later].groupby(["text_key", "part", "mask"]).size()
-        repeats: dict[bytes, list] = {}
+        repeats: dict[str, list] = {}
         for (key, part, mask), n in counts.items():
             repeats.setdefault(key, []).append([part, int(mask), int(n)])
         first = batch[~later].copy()
@@ -83,35 +86,43 @@ def _firsts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _changes(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Enter a text's new documents into the counters; correct them when the text's first document changes."""
-    before = tuple(state.get) if state.exists else None
-    first, changes = before, []
+    """Enter new documents into the counters; correct them where a text's first document changes.
+
+    The state holds the first document of every text of a bucket, as JSON.
+    """
+    before = json.loads(state.get[0]) if state.exists else {}
+    firsts = dict(before)
+    changes: Counter[tuple[str, int]] = Counter()
     for batch in arrived:
-        for doc_id, part, mask, repeats in zip(batch["doc_id"], batch["part"], batch["mask"], batch["repeats"], strict=True):
-            new = (int(doc_id), part, int(mask))
-            changes += [(p, m | REPEAT, n) for p, m, n in json.loads(repeats or "[]")]
-            if first is None:
-                first = new
+        columns = (batch[name] for name in ("text_key", "doc_id", "part", "mask", "repeats"))
+        for text, doc_id, part, mask, repeats in zip(*columns, strict=True):
+            new = [int(doc_id), part, int(mask)]
+            for name, other, n in json.loads(repeats or "[]"):
+                changes[name, other | REPEAT] += n
+            first = firsts.setdefault(text, new)
+            if first is new:
                 continue
-            later = max(first, new)
-            first = min(first, new)
-            if later == before:  # counted as a first in an earlier batch
-                changes.append((later[1], later[2], -1))
-            changes.append((later[1], later[2] | REPEAT, 1))
-    if first != before:
-        changes.append((first[1], first[2], 1))
-        state.update(first)
-    yield pd.DataFrame(changes, columns=["part", "mask", "documents"])
-
-
-def count_masks(docs: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
+            later = first if new < first else new
+            if later is before.get(text):  # counted as a first in an earlier batch
+                changes[later[1], later[2]] -= 1
+            changes[later[1], later[2] | REPEAT] += 1
+            firsts[text] = new if later is first else first
+    for text, first in firsts.items():
+        if first is not before.get(text):
+            changes[first[1], first[2]] += 1
+    state.update((json.dumps(firsts),))
+    yield pd.DataFrame([(*group, n) for group, n in changes.items() if n], columns=["part", "mask", "documents"])
+
+
+def count_masks(docs: DataFrame, labels: DataFrame, out_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Count the documents of a stream per part and mask; return part, mask and documents.
 
     ``docs`` is a stream with doc_id, text and lang, ``labels`` a table with doc_id,
     quality and toxic. Everything there is gets processed; another call with
     the same ``out_dir`` continues with what has arrived since. Each micro-batch
     leaves the changes that it makes to the counters as one version, so a batch
-    delivered again changes nothing.
+    delivered again changes nothing. The state is kept in ``buckets`` of texts, a
+    number that stays as it is as long as ``out_dir`` is used.
 
     A null text is an empty one, a null lang the part ''. Of rows with equal id and text one
     is the first and the others are repeats, as are rows without an id where
@@ -127,8 +138,9 @@ def count_masks(docs: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
     marked = marked.select("text_key", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "part", mask.alias("mask"))
     changes = (
         marked.mapInPandas(_firsts, FIRSTS)
-        .groupBy("text_key")
-        .applyInPandasWithState(_changes, CHANGES, "doc_id long, part string, mask int", "update", GroupStateTimeout.NoTimeout)
+        .withColumn("bucket", F.pmod(F.xxhash64("text_key"), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInPandasWithState(_changes, CHANGES, "firsts string", "update", GroupStateTimeout.NoTimeout)
     )
 
     def save(batch: DataFrame, batch_id: int) -> None:
@@ -188,4 +200,5 @@ def filter_interactions(spark: SparkSession, folder: str, micro_batches: int = M
     path = f"{folder.rstrip('/')}/documents.parque[t]"  # a pattern, as a stream takes no single file
     docs = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, files)).parquet(path)
     root = run_dir(spark, "filter_interactions")
-    return filter_orders(count_masks(docs, read_table(spark, folder, "labels"), root))
+    buckets = math.ceil(table.count() / BUCKET_DOCUMENTS)
+    return filter_orders(count_masks(docs, read_table(spark, folder, "labels"), root, max(1, buckets)))

@@ -70,8 +70,8 @@ def test_smaller_ids_in_later_batches_take_masks_back(spark, scratch):
 def test_repeated_rows_and_rows_without_an_id_are_repeats(spark, scratch):
     rows = [(1, "a", "en"), (1, "a", "en"), (None, "a", "en"), (None, "b", "en"), (None, "b", "en")]
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    masks = count_masks(stream(spark, [[(*r, 0, "") for r in rows]], f"{scratch}/in"), labels, f"{scratch}/out")
-    assert sorted(map(tuple, masks.collect())) == [("en", 1, 2), ("en", 17, 3)]
+    masks = count_masks(stream(spark, [[(*r, 0, "") for r in part] for part in (rows, rows[:1])], f"{scratch}/in"), labels, f"{scratch}/out")
+    assert sorted(map(tuple, masks.collect())) == [("en", 1, 2), ("en", 17, 4)]
 
 
 def test_empty_table(spark, scratch):
