@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +18,6 @@ MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCUMENTS = 20
 # A document is depleted when less than this share of its lines' characters is left.
 MIN_KEPT_SHARE = 0.2
-# Near copies agree in a band of samples, and in this many of all samples.
-BAND, MIN_AGREEING = 4, 24
-MASKS = [int(mask) for mask in np.random.default_rng(20_240_607).integers(-(1 << 63), (1 << 63) - 1, 32)]
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -85,90 +81,56 @@ def text_measures(text: Column) -> Column:
     return let(one_spaced(text), measures)
 
 
-def _row_key() -> list[Column]:
-    """Tells rows apart that share an id but not a text; equal rows are judged alike."""
-    return [F.coalesce("doc_id", F.lit(-1)).alias("key_id"), F.xxhash64("doc_id", "source", "text").alias("key_hash")]
+def _hashed_lines(text: Column) -> Column:
+    """Hash and length of every line of a text; the hash of a line without a word is null.
 
-
-def _line_rows(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: document key, host, at (line number), line (hash), chars.
-
-    Letters are lower-cased and outer white space goes before hashing.
+    Letters are lower-cased and outer white space goes first.
     """
-    rows = F.transform(
-        F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"),
-        lambda line, i: let(
+    return F.transform(
+        F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"),
+        lambda line: let(
             F.btrim(line, F.lit(WHITE)),
-            lambda s: F.struct(i.alias("at"), F.when(s != "", F.xxhash64(s)).alias("line"), F.length(s).alias("chars")),
+            lambda s: F.struct(F.when(s != "", F.xxhash64(s)).alias("line"), F.length(s).alias("chars")),
         ),
     )
-    # The outer form: the plain one adds a filter that computes the rows again.
-    lines = docs.select(*_row_key(), F.coalesce("source", F.lit("")).alias("host"), F.inline_outer(rows))
-    return lines.where("line is not null")
-
-
-def _line_chars(text: Column) -> Column:
-    """Characters of a text's lines, measured as in :func:`_line_rows`: without line breaks and outer white space."""
-    lengths = F.transform(F.split(F.lower(text), "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE))))
-    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
-
-
-def _samples(text: Column) -> Column:
-    """MinHash samples of the three-word runs of a whole text; a shorter text is one run."""
 
-    def runs(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
-        return F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(3)]))
 
-    def least(hashes: Column) -> Column:
-        found = [F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask)))) for mask in MASKS]
-        return F.array(*[F.shiftright(low.bitwiseXOR(F.lit(mask)), 32).cast("int") for low, mask in zip(found, MASKS, strict=True)])
-
-    return let(let(F.split(one_spaced(F.lower(text)), " "), runs), least)
-
-
-def _copy_groups(docs: DataFrame) -> DataFrame:
-    """Group near copies among each host's ``docs``, as (key_id, key_hash, copy_of); others are groups of their own.
-
-    Documents that agree in a band of samples meet in a bucket. Those that agree
-    with its first document in most samples too are copies, and each joins the
-    largest bucket where it is one.
-    """
-    sampled = docs.select(*_row_key(), F.coalesce("source", F.lit("")).alias("host"), _samples(F.col("text")).alias("samples"))
-    sampled = stored(sampled.dropDuplicates(["key_id", "key_hash"]), "line_holders")
-    bands = [F.xxhash64("host", F.lit(at), F.slice("samples", at + 1, BAND)) for at in range(0, len(MASKS), BAND)]
-    met = sampled.select("key_id", "key_hash", "samples", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = met.groupBy("bucket").agg(F.count("*").alias("size"), F.min("samples").alias("first")).where("size > 1")
-    agreeing = F.size(F.filter(F.zip_with("samples", "first", lambda x, y: x == y), lambda same: same))
-    near = met.join(buckets, "bucket").where(agreeing >= MIN_AGREEING)
-    near = near.groupBy("key_id", "key_hash").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("bucket"))
-    alone = F.xxhash64("key_id", "key_hash")
-    return sampled.select("key_id", "key_hash").join(near, ["key_id", "key_hash"], "left").select(
-        "key_id", "key_hash", F.coalesce("bucket", alone).alias("copy_of")
-    )
+def _host() -> Column:
+    return F.coalesce("source", F.lit("")).alias("host")
 
 
 def frequent_lines(
-    docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_documents: int = MIN_LINE_DOCUMENTS
+    docs: DataFrame,
+    max_share: float = MAX_LINE_SHARE,
+    min_documents: int = MIN_LINE_DOCUMENTS,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """Lines (host, line) in more than ``max_share`` of a host's documents and in over ``min_documents``.
 
-    Copies and near copies of one document, judged by its whole text, count once.
-    Hosts are values of ``source``; a null is a host of its own.
+    Documents that consist of the same lines count once, and those listed in
+    ``repeats`` (doc_id) not at all. Hosts are values of ``source``; a null is a
+    host of its own.
     """
-    sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("host")).agg(F.count("*").alias("host_documents"))
-
-    def often(held: DataFrame) -> DataFrame:
-        enough = held.where(F.col("documents") > min_documents).join(sizes, "host")
-        return enough.where(F.col("documents") > max_share * F.col("host_documents")).select("host", "line", "documents")
-
-    # Lines that are too rare with all copies counted need no closer look.
-    lines = _line_rows(docs)
-    likely = stored(often(lines.groupBy("host", "line").agg(F.count("*").alias("documents"))), "likely_lines")
-    holders = stored(lines.join(likely.select("host", "line"), ["host", "line"]).select("host", "line", "key_id", "key_hash").distinct(), "holders")
-    keyed = docs.select("*", *_row_key()).join(holders.select("key_id", "key_hash").distinct(), ["key_id", "key_hash"], "left_semi")
-    held = holders.join(_copy_groups(keyed.select(*docs.columns)), ["key_id", "key_hash"])
-    return often(held.groupBy("host", "line").agg(F.count_distinct("copy_of").alias("documents")))
+    sizes = docs.groupBy(_host()).agg(F.count("*").alias("host_documents"))
+    # Hashes take the place of texts before anything is shuffled.
+    counted = docs.select("doc_id", _host(), _distinct_lines(F.col("text")).alias("lines"))
+    if repeats is not None:
+        counted = counted.join(repeats.select("doc_id").distinct(), "doc_id", "left_anti")
+    held = counted.select("host", F.explode("lines").alias("held")).select("host", "held.*")
+    often = held.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
+    often = often.where(F.col("documents") > min_documents).join(sizes, "host")
+    return often.where(F.col("documents") > max_share * F.col("host_documents")).select("host", "line", "documents")
+
+
+def _distinct_lines(text: Column) -> Column:
+    """The hashes of a text's lines, each once and with the hash of them all."""
+    hashes = F.filter(F.transform(_hashed_lines(text), lambda line: line["line"]), lambda line: line.isNotNull())
+    return let(
+        F.array_sort(F.array_distinct(hashes)),
+        lambda lines: let(
+            F.xxhash64(lines), lambda whole: F.transform(lines, lambda line: F.struct(line.alias("line"), whole.alias("document")))
+        ),
+    )
 
 
 def clean_documents(
@@ -177,52 +139,51 @@ def clean_documents(
     min_documents: int = MIN_LINE_DOCUMENTS,
     min_kept: float = MIN_KEPT_SHARE,
     with_text: bool = False,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the quality rules to ``docs`` (doc_id, text, source).
 
     Returns doc_id, the measures of :func:`text_measures`, base_failed (too few
-    words, or too many of them repeated), removed_chars (of lines that the host's
-    documents share too often) and kept, which is false for a document that
-    fails the base rules or is depleted by those removals. ``with_text`` adds all
-    input columns as the struct ``doc`` and ``clean_text``, the text without the
+    words, or too many of them repeated), removed_chars (of lines that too many of the
+    host's documents share, see :func:`frequent_lines`) and kept, which is false for a
+    document that fails the base rules or is depleted by those removals. ``with_text`` adds
+    all input columns as the struct ``doc`` and ``clean_text``, the text without the
     removed lines.
 
-    A null or empty text has no words and is not kept. Other columns are left alone.
+    A null or empty text has no words and is not kept. Repeated rows are judged alike.
+    Other columns are left alone.
     """
-    frequent = stored(frequent_lines(docs, max_share, min_documents), "frequent_lines")
-    removed = (
-        _line_rows(docs)
-        .join(frequent.select("host", "line"), ["host", "line"])
-        .groupBy("key_id", "key_hash")
-        .agg(F.collect_set(F.struct("at", "chars")).alias("removed"))
-    )
-    measured = docs.select(
-        *_row_key(),
-        "doc_id",
-        _line_chars(F.col("text")).alias("chars"),
-        text_measures(F.col("text")).alias("measures"),
-        *([F.struct(*docs.columns).alias("doc")] if with_text else []),
-    ).select("*", "measures.*").join(removed, ["key_id", "key_hash"], "left")
-    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
-    removed_chars = F.coalesce(gone, F.lit(0).cast("long"))
+    frequent = frequent_lines(docs, max_share, min_documents, repeats)
+    # A host has at most 1 / max_share times as many of them as lines in a document.
+    shared = stored(frequent.groupBy("host").agg(F.collect_set("line").alias("shared")), "frequent_lines")
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+
+    def line_chars(lines: Column) -> Column:
+        removed = F.filter(lines, lambda line: F.array_contains("shared", line["line"]))
+        return F.struct(chars(lines).alias("all"), chars(removed).alias("removed"))
+
+    carried = [F.struct(*docs.columns).alias("doc")] if with_text else []
+    judged = docs.select("doc_id", "text", _host(), *carried).join(shared, "host", "left")
+    measured = judged.select(
+        "*", text_measures(F.col("text")).alias("measures"), let(_hashed_lines(F.col("text")), line_chars).alias("chars")
+    ).select("*", "measures.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    depleted = removed_chars > (1 - min_kept) * F.coalesce("chars", F.lit(0))
-    lines = F.split("doc.text", "\n") if with_text else None
+    removed = F.coalesce("chars.removed", F.lit(0).cast("long"))
     return measured.select(
         "doc_id",
         *MEASURES,
         failed.alias("base_failed"),
-        removed_chars.alias("removed_chars"),
-        (~failed & ~depleted).alias("kept"),
-        *(["doc", _without(lines, F.col("removed")).alias("clean_text")] if with_text else []),
+        removed.alias("removed_chars"),
+        (~failed & (removed <= (1 - min_kept) * F.col("chars.all"))).alias("kept"),
+        *(["doc", _without(F.col("text"), F.col("shared")).alias("clean_text")] if with_text else []),
     )
 
 
-def _without(lines: Column, removed: Column) -> Column:
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    left = F.array_except(numbers, F.transform(removed, lambda line: line["at"]))
-    text = let(lines, lambda all_lines: F.array_join(F.transform(left, lambda i: F.get(all_lines, i)), "\n"))
-    return F.when(removed.isNull(), F.array_join(lines, "\n")).otherwise(text)
+def _without(text: Column, shared: Column) -> Column:
+    """A text without the lines whose hashes are in ``shared``; a null list removes none."""
+    pairs = F.arrays_zip(F.split(text, "\n").alias("text"), _hashed_lines(text).alias("hashed"))
+    left = F.filter(pairs, lambda pair: ~F.coalesce(F.array_contains(shared, pair["hashed"]["line"]), F.lit(False)))
+    return F.when(shared.isNull(), text).otherwise(F.array_join(F.transform(left, lambda pair: pair["text"]), "\n"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 from plantpulse.llm.lines import MEASURES, clean_documents
+from plantpulse.llm.neardup import group_near_duplicates
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, source string, lang string, n_words int"
@@ -37,7 +38,8 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     rows += [(100, menu, "a"), (101, menu, "b"), (101, menu, "b")]
     rows += [(200 + i, own(999) + f"\nw{i}", "a") for i in range(60)]  # near copies of one document count once
     docs = spark.createDataFrame([(i, t, s, "en", 3) for i, t, s in rows], COLUMNS)
-    got = {r.doc_id: r for r in clean_documents(docs, with_text=True).collect()}
+    repeats = group_near_duplicates(docs).where("not kept")
+    got = {r.doc_id: r for r in clean_documents(docs, with_text=True, repeats=repeats).collect()}
     assert [i for i, r in got.items() if not r.kept] == [100]
     assert got[0].clean_text == own(0) and got[0].doc.n_words == 3 and got[0].doc.lang == "en"
     assert got[101].clean_text == menu and got[203].removed_chars == 0
@@ -51,7 +53,9 @@ def test_lines_on_every_page_go_however_many_pages_share(spark):
     copied = words("c", 100).split(" ")
     copy = lambda i: "\n".join(" ".join("new" if k == 2 * i else w for k, w in enumerate(copied) if k // 20 == part) for part in range(5))
     rows = [(i, page(i), "a") for i in range(22)] + [(100 + i, copy(i), "b") for i in range(40)]
-    got = {r.doc_id: r for r in clean_documents(spark.createDataFrame([(*r, "en", 3) for r in rows], COLUMNS)).collect()}
+    docs = spark.createDataFrame([(*r, "en", 3) for r in rows], COLUMNS)
+    repeats = group_near_duplicates(docs).where("not kept")
+    got = {r.doc_id: r for r in clean_documents(docs, repeats=repeats).collect()}
     assert {got[i].removed_chars for i in range(22)} == {sum(map(len, template))}
     assert {got[100 + i].removed_chars for i in range(40)} == {0}  # one changed word each: still one document
 
@@ -64,3 +68,12 @@ def test_a_document_that_loses_every_line_is_rejected_whatever_its_indentation(s
     got = {r.doc_id: r for r in clean_documents(spark.createDataFrame([(*r, "en", 3) for r in rows], COLUMNS), with_text=True).collect()}
     assert not got[100].base_failed and got[100].clean_text.strip() == "" and not got[100].kept
     assert all(got[i].kept for i in range(25))
+
+
+def test_pages_that_are_nearly_all_template_are_rejected_and_exact_copies_count_once(spark):
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    template = "\n".join(words(f"t{k}", 19) for k in range(10))
+    rows = [(i, f"{template}\n{words(f'p{i}', 10)}", "a") for i in range(200)]
+    rows += [(1000 + i, "\n".join(words(f"c{k}", 20) for k in range(5)), "b") for i in range(100)]
+    got = clean_documents(spark.createDataFrame([(*r, "en", 3) for r in rows], COLUMNS)).collect()
+    assert {r.doc_id for r in got if r.kept} == {1000 + i for i in range(100)}
