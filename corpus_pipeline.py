@@ -25,8 +25,12 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that a source repeats too often; drop documents that fail the quality rules."""
-    cleaned = lines.clean_documents(docs, with_text=True).where("kept")
+    """Remove lines that a source repeats too often; drop documents that fail the quality rules.
+
+    Near copies of a document don't count, so that a text copied often isn't taken for a template.
+    """
+    repeats = stored(neardup.group_near_duplicates(docs).where("not kept").select("doc_id"), "repeats")
+    cleaned = lines.clean_documents(docs, with_text=True, repeats=repeats).where("kept")
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return cleaned.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
