@@ -12,6 +12,7 @@ from plantpulse.session import run_dir
 
 # Words are runs of anything but ASCII white space, which lies between them.
 GAP = r"[\x20\x09-\x0D]+"
+KEY_SLOTS = 1 << 20
 
 
 def stored(frame: DataFrame, job: str) -> DataFrame:
@@ -25,6 +26,24 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` whose key columns are in ``keys`` (how="left_semi") or aren't (how="left_anti").
+
+    Joining long texts on a key would shuffle all of them. So each key gets one of
+    KEY_SLOTS numbers, and the numbers in use, a table of bounded size, go to
+    every task: only documents with such a number are shuffled and joined exactly.
+    """
+    # A null key equals none, and gets no number.
+    slot = F.when(F.concat(*[F.col(c).cast("string") for c in keys.columns]).isNotNull(), F.pmod(F.xxhash64(*keys.columns), F.lit(KEY_SLOTS)))
+    used = F.broadcast(keys.select(slot.alias("_slot")).where("_slot is not null").distinct())
+    numbered = docs.withColumn("_slot", slot)
+    # Joined by shuffle at every size, as the keys grow with the documents.
+    found = numbered.join(used, "_slot", "left_semi").drop("_slot").join(keys.hint("merge"), keys.columns, how)
+    if how == "left_anti":
+        found = found.unionByName(numbered.join(used, "_slot", "left_anti").drop("_slot"))
+    return found.select(*docs.columns)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

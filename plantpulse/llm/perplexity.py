@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import stored
+from plantpulse.llm.common import by_keys, stored
 from plantpulse.sources.tables import read_table
 
 ORDER = 5
@@ -196,10 +196,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, fence: float = FENCE) -> D
     texts too. A language with too little trusted text for quartiles has threshold
     null, and its documents are kept.
     """
-    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    trusted = stored(labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct(), "trusted")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     texts = docs.select("doc_id", "text")
-    models = [fit_model(texts.where(half != own).join(trusted, "doc_id", "left_semi")) for own in range(2)]
+    models = [fit_model(by_keys(texts.where(half != own), trusted, "left_semi")) for own in range(2)]
     scores = [score_documents(texts.where(half == own), model) for own, model in enumerate(models)]
     named = docs.select("doc_id", *row_key(), F.coalesce("lang", F.lit("")).alias("lang")).dropDuplicates(["key_id", "key_hash"])
     scored = stored(scores[0].unionByName(scores[1]).join(named, ["key_id", "key_hash"]), "document_scores")
