@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm import lines, mixing, neardup, packing, perplexity
-from plantpulse.llm.common import stored
+from plantpulse.llm.common import by_keys, stored
 from plantpulse.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     judged = perplexity.judge_quality(docs, read_table(spark, sf_dir, "labels"))
     rejected = stored(judged.where("not kept").select("key_id", "key_hash"), "rejected")
     keyed = docs.select(F.struct("*").alias("doc"), *perplexity.row_key())
-    return keyed.join(rejected, ["key_id", "key_hash"], "left_anti").select("doc.*")
+    return by_keys(keyed, rejected, "left_anti").select("doc.*")
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     copies = neardup.group_near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    return by_keys(docs, stored(copies, "copies"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
