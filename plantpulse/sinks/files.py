@@ -46,6 +46,19 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def latest_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The greatest complete version under ``root`` (below ``before``), or None.
+
+    Looks from the newest down and stops at the first complete one, so that old
+    versions cost no lookups.
+    """
+    fs, jpath = _jvm_path(spark, root)
+    if not fs.exists(jpath):
+        return None
+    names = sorted((status.getPath().getName()[2:] for status in fs.listStatus(jpath) if status.getPath().getName().startswith("v=")), reverse=True)
+    return next((name for name in names if (before is None or name < before) and is_complete(spark, root, name)), None)
+
+
 def is_complete(spark: SparkSession, root: str, version: str) -> bool:
     """Whether version ``version`` under ``root`` was written completely (one lookup, no listing)."""
     return path_exists(spark, f"{version_path(root, version)}/_SUCCESS")
@@ -86,13 +99,13 @@ def write_version(
 
 def read_latest(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """The greatest complete version under ``root``."""
-    versions = complete_versions(spark, root)
-    if not versions:
+    version = latest_version(spark, root)
+    if version is None:
         raise FileNotFoundError(f"no complete version under {root}")
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(version_path(root, versions[-1]))
+    return reader.load(version_path(root, version))
 
 
 def content_name(rows: DataFrame) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plantpulse.operators import metrics
 from plantpulse.operators.readings import counted, parse_readings
 from plantpulse.sinks.files import complete_versions
-from plantpulse.streaming.jobs import start_file_metrics
+from plantpulse.streaming.jobs import files_read, start_file_metrics
 from plantpulse.streaming.metrics import latest_totals, metrics_batch_writer
 from tests.conftest import lines_frame
 
@@ -41,6 +41,7 @@ def test_file_stream_restart_reads_only_new_files(spark, scratch):
     assert totals(latest_totals(spark, f"{out}/snapshots")) == batch_totals(spark, first + second)
     quarantined = spark.read.parquet(f"{out}/quarantine").collect()
     assert [r.reason for r in quarantined] == ["produced invalid"]
+    assert sorted((r.run, os.path.basename(r.path)) for r in files_read(spark, out).collect()) == [(1, "a.log"), (2, "b.log")]
 
 
 def test_replayed_and_empty_batches(spark, scratch):
