@@ -9,7 +9,7 @@ from plantpulse.functions.text import (
     split_fields,
     trim_controls,
 )
-from plantpulse.functions.times import parse_event_time
+from plantpulse.functions.times import parse_event_time, utc_date
 
 __all__ = [
     "decode_utf8",
@@ -23,4 +23,5 @@ __all__ = [
     "split_fields",
     "trim_controls",
     "truncate_whole",
+    "utc_date",
 ]

@@ -23,3 +23,8 @@ def parse_event_time(text: Column) -> Column:
         trimmed.rlike(EVENT_TIME_PATTERN) & real_date,
         trimmed.try_cast("timestamp_ntz"),
     )
+
+
+def utc_date(timestamp: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
