@@ -9,9 +9,10 @@ from plantpulse.functions.text import (
     split_fields,
     trim_controls,
 )
-from plantpulse.functions.times import parse_event_time, utc_date
+from plantpulse.functions.times import at_utc, parse_event_time, utc_date
 
 __all__ = [
+    "at_utc",
     "decode_utf8",
     "device_field",
     "field",

@@ -28,3 +28,9 @@ def parse_event_time(text: Column) -> Column:
 def utc_date(timestamp: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
+
+
+def at_utc(wall_clock: Column) -> Column:
+    """A zone-free time as the instant at which UTC clocks show it."""
+    parts = [part(wall_clock) for part in (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)]
+    return F.make_timestamp(*parts, F.lit("UTC"))
