@@ -143,6 +143,15 @@ def in_training_order(placed: DataFrame, position: str) -> DataFrame:
     return placed.repartitionByRange(position, "doc_id").sortWithinPartitions(position, "doc_id")
 
 
+def file_order() -> Column:
+    """The place of a row that :func:`in_training_order` sorted, once it has been written to Parquet and read back.
+
+    Files can be read in any order, but their names are numbered by range.
+    """
+    part = F.regexp_extract(F.col("_metadata.file_name"), "^part-([0-9]+)", 1).cast("long")
+    return F.shiftleft(part, 40) + F.col("_metadata.row_index")
+
+
 def _moment(done: Column, ramp: Column) -> Column:
     """When a source with this ramp has given the share ``done`` of its words.
 

@@ -138,6 +138,7 @@ def pack_documents(
     max_segments: int = MAX_SEGMENTS,
     max_loss: int | None = None,
     prompt: str | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``length`` tokens.
 
@@ -146,7 +147,9 @@ def pack_documents(
     offset (in its sequence). A document is its text's ids and ``end_id``. A
     sequence has at most ``max_segments`` pieces and ``max_loss`` loss-bearing
     tokens; ``prompt`` names a column with the number of leading tokens that bear
-    no loss (null or absent: all do).
+    no loss (null or absent: all do). ``position`` names a column of whole numbers with
+    each document's place in training; it adds ``position``, the earliest place of
+    the documents in a piece's sequence.
 
     Tasks pack what they read. Only a task's last sequence is short; it is cut
     into lengths that are powers of two, which need no padding. A null or empty
@@ -159,45 +162,47 @@ def pack_documents(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = _encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         number = TaskContext.get().partitionId() << 33
-        pool: list[list] = []  # doc_id, ids, tokens placed so far, leading tokens without loss
+        pool: list[list] = []  # doc_id, ids, tokens placed so far, leading tokens without loss, position
 
         def flush(keep: int) -> pd.DataFrame:
             nonlocal number, pool
             rows = []
-            sizes = np.array([len(ids) // 4 for _, ids, _, _ in pool])
-            before = np.array([placed for _, _, placed, _ in pool])
-            free = np.array([max(0, free - placed) for _, _, placed, free in pool])
+            sizes = np.array([len(ids) // 4 for _, ids, *_ in pool])
+            before = np.array([placed for _, _, placed, *_ in pool])
+            free = np.array([max(0, free - placed) for _, _, placed, free, _ in pool])
             left = sizes - before
             sequences, done = fill(np.column_stack([left, np.maximum(left - free, 0)]), limits, keep)
             if not keep and sequences:
                 sequences += _powers_of_two(sequences.pop())
             for sequence in sequences:
-                offset = 0
+                offset, earliest = 0, min(pool[piece][4] for piece, _, _ in sequence)
                 for piece, start, stop in sequence:
-                    doc_id, ids, placed, _ = pool[piece]
+                    doc_id, ids, placed, *_ = pool[piece]
                     part = ids[4 * (placed + start) : 4 * (placed + stop)]
-                    rows.append((doc_id, placed + start, stop - start, part, len(ids) // 4, number, offset))
+                    rows.append((doc_id, placed + start, stop - start, part, len(ids) // 4, number, offset, earliest))
                     offset += stop - start
                 number += 1
-            pool = [[d, ids, placed + int(n), f] for (d, ids, placed, f), n in zip(pool, done, strict=True) if 4 * (placed + n) < len(ids)]
-            frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            pool = [[d, ids, placed + int(n), *rest] for (d, ids, placed, *rest), n in zip(pool, done, strict=True) if 4 * (placed + n) < len(ids)]
+            frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "position"])
             return frame.astype({"doc_id": "Int64"})
 
         held = 0
         for batch in batches:
-            for doc_id, text, free in zip(batch["doc_id"], batch["text"], batch["free"], strict=True):
+            for doc_id, text, free, at in zip(*(batch[name] for name in ("doc_id", "text", "free", "at")), strict=True):
                 ids = encode(text) + end
-                pool.append([None if pd.isna(doc_id) else int(doc_id), ids, 0, int(free)])
+                pool.append([None if pd.isna(doc_id) else int(doc_id), ids, 0, int(free), int(at)])
                 held += len(ids) // 4
                 if held > POOL_TOKENS or len(pool) > POOL_PIECES:
                     yield flush(held // 5)
-                    held = sum(len(ids) // 4 - placed for _, ids, placed, _ in pool)
+                    held = sum(len(ids) // 4 - placed for _, ids, placed, *_ in pool)
         if pool:
             yield flush(0)
 
     free = F.coalesce(F.col(prompt), F.lit(0)) if prompt else F.lit(0)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), free.cast("long").alias("free"))
-    return rows.mapInPandas(pack, SCHEMA)
+    place = F.coalesce(F.col(position), F.lit((1 << 63) - 1)).cast("long") if position else F.lit(0).cast("long")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), free.cast("long").alias("free"), place.alias("at"))
+    packed = rows.mapInPandas(pack, f"{SCHEMA}, position long")
+    return packed if position else packed.drop("position")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
