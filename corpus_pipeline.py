@@ -54,8 +54,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mixed documents into training sequences of token ids."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    """Pack the mixed documents, as read from files, into training sequences of token ids.
+
+    Sorted by ``position``, sequences come in the order of the mix.
+    """
+    placed = docs.withColumn("position", mixing.file_order())
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    return packing.pack_documents(placed, tokenizer, position="position")
 
 
 STAGES = [
