@@ -66,12 +66,15 @@ def _opened(path: str):
 
 
 def _successor(file, at: int) -> tuple[int, int, bytes] | None:
-    """Where the record at ``at`` has its payload and where the next one starts; None if it is no record."""
+    """Where the record at ``at`` has its payload and where the next one starts; None if it is no record.
+
+    A header may have any length: it is read on until it or the file ends.
+    """
     head, size = b"", HEADER_BYTES
     while BREAK not in head:
         file.seek(at)
         before, head = len(head), file.read(size)
-        if not head.startswith(MAGIC) or len(head) == before or size > 64 * HEADER_BYTES:
+        if not head.startswith(MAGIC) or len(head) == before:
             return None
         size *= 2
     head = head[: head.index(BREAK) + 2]

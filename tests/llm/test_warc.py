@@ -33,3 +33,10 @@ def test_records_are_found_over_many_small_ranges(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "record_id long, url string, payload string"), f"{tmp_path}/none")
     assert warc.read_archives(spark, f"{tmp_path}/none").collect() == []
+
+
+def test_a_long_header_hides_no_later_record(spark, tmp_path):
+    rows = [(i, "u" * (3 << 20) if i == 3 else "u", f"page {i}") for i in range(10)]
+    warc.write_archives(spark.createDataFrame([*rows, rows[5]], "record_id long, url string, payload string").coalesce(1), f"{tmp_path}/long")
+    got = warc.read_archives(spark, f"{tmp_path}/long", 1 << 20).collect()
+    assert sorted(bytes(r.payload).decode() for r in got) == sorted([*[p for _, _, p in rows], "page 5"])
