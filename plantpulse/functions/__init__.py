@@ -9,7 +9,7 @@ from plantpulse.functions.text import (
     split_fields,
     trim_controls,
 )
-from plantpulse.functions.times import at_utc, parse_event_time, utc_date
+from plantpulse.functions.times import at_utc, parse_event_time, utc_date, wall_seconds
 
 __all__ = [
     "at_utc",
@@ -25,4 +25,5 @@ __all__ = [
     "trim_controls",
     "truncate_whole",
     "utc_date",
+    "wall_seconds",
 ]

@@ -34,3 +34,9 @@ def at_utc(wall_clock: Column) -> Column:
     """A zone-free time as the instant at which UTC clocks show it."""
     parts = [part(wall_clock) for part in (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)]
     return F.make_timestamp(*parts, F.lit("UTC"))
+
+
+def wall_seconds(wall_clock: Column) -> Column:
+    """A zone-free time as seconds since 1970 on the same clock, part seconds rounded up."""
+    seconds = F.ceil(F.extract(F.lit("SECOND"), wall_clock)).cast("long")
+    return F.unix_date(wall_clock.cast("date")).cast("long") * 86400 + F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60 + seconds
