@@ -70,6 +70,19 @@ class SilenceWatch(StatefulProcessor):
         pass
 
 
+def append_events(events: DataFrame, out_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Start writing what a stateful stream with timers reports to ``out_dir/events``, each event once."""
+    conf = events.sparkSession.conf
+    writer = events.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/events")
+    writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
+    provider = conf.get(STATE_PROVIDER)
+    conf.set(STATE_PROVIDER, RECOMMENDED_CONF[STATE_PROVIDER])  # timers need it; a query keeps what it starts with
+    try:
+        return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": DEFAULT_TRIGGER})).start()
+    finally:
+        conf.set(STATE_PROVIDER, provider)
+
+
 def start_silence_alarms(
     messages: DataFrame, out_dir: str, hours: int = SILENCE_HOURS, lateness: str = "0 seconds", available_now: bool = False
 ) -> StreamingQuery:
@@ -80,17 +93,9 @@ def start_silence_alarms(
     clock is the latest sign of life of any device, less ``lateness``: by so much may
     messages come out of order from one batch to the next. Open alarms survive a restart.
     """
-    conf = messages.sparkSession.conf
     signs = signs_of_life(messages).withWatermark("seen_at", lateness).withColumn("at", F.unix_micros("seen_at"))
     events = signs.groupBy("device_id").transformWithStateInPandas(SilenceWatch(hours), EVENTS, "append", "eventTime")
-    writer = events.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/events")
-    writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint")
-    provider = conf.get(STATE_PROVIDER)
-    conf.set(STATE_PROVIDER, RECOMMENDED_CONF[STATE_PROVIDER])  # timers need it; a query keeps what it starts with
-    try:
-        return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": DEFAULT_TRIGGER})).start()
-    finally:
-        conf.set(STATE_PROVIDER, provider)
+    return append_events(events, out_dir, available_now)
 
 
 def alarms(spark: SparkSession, out_dir: str, hours: int = SILENCE_HOURS) -> DataFrame:
