@@ -22,6 +22,8 @@ LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
 ROUNDS = 12
 ROUNDS_PER_WRITE = 4
+# The distrust of a host with half of its links to blocked hosts: what an unknown host is forgiven.
+FORGIVEN = DAMPING * (1 - DAMPING) / 2
 
 
 def host_of(url: Column) -> Column:
@@ -50,7 +52,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Weighted links (source, target, weight) between the hosts of ``pages`` (host, html).
 
     A link counts once per page. A host is also tied to its parent domain, both
-    ways and with the weight of one link, as the two have one owner.
+    ways and with the weight of one link, as the two have one owner. That holds only
+    for parents with pages of their own, not for suffixes that many owners share.
     """
     targets = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)), lower_ascii))
     links = (
@@ -61,6 +64,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
     parent = F.regexp_extract("host", r"^[^.]*\.(.*)$", 1)
     owned = pages.where("host like '%.%.%'").select("host", parent.alias("parent")).distinct()
+    owned = owned.join(pages.select(F.col("host").alias("parent")).distinct(), "parent", "left_semi")
     return links.unionByName(
         owned.select(F.inline(F.array(
             F.struct(F.col("host").alias("source"), F.col("parent").alias("target"), F.lit(1.0).alias("weight")),
@@ -76,28 +80,23 @@ def spread_trust(
 
     ``seeds`` has host, trusted and blocked, the weights with which a walk
     restarts there. Returns host, trust and distrust. Trust starts at trusted
-    hosts and follows links; distrust starts at blocked hosts and moves back to
-    those who link to them. With no seeds or no links, scores stay where they start.
+    hosts and is shared out over their links. Distrust starts at blocked hosts and
+    moves back to those who link to them, by the share of the linker's own links
+    that lead there. Scores are not scaled to the number of seeds, so unrelated hosts
+    don't change them. With no seeds or no links, scores stay where they start.
     """
-    total = seeds.agg(F.sum("trusted"), F.sum("blocked")).first()
     start = stored(
-        seeds.select(
-            "host",
-            (F.col("trusted") / (total[0] or 1.0)).alias("trust"),
-            (F.col("blocked") / (total[1] or 1.0)).alias("distrust"),
-        ),
-        "trust_seeds",
+        seeds.select("host", F.col("trusted").cast("double").alias("trust"), F.col("blocked").cast("double").alias("distrust")), "trust_seeds"
     )
     links = stored(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "host_links")
     out = links.groupBy("source").agg(F.sum("weight").alias("out"))
-    into = links.groupBy("target").agg(F.sum("weight").alias("into"))
-    forward = links.join(out, "source").select(
-        F.col("source").alias("host"), F.col("target").alias("next"), (F.col("weight") / F.col("out")).alias("give"), F.lit(0.0).alias("blame")
-    )
-    back = links.join(into, "target").select(
-        F.col("target").alias("host"), F.col("source").alias("next"), F.lit(0.0).alias("give"), (F.col("weight") / F.col("into")).alias("blame")
-    )
-    steps = stored(forward.unionByName(back), "trust_steps")
+    share, none = F.col("weight") / F.col("out"), F.lit(0.0)
+
+    def step(host: str, following: str, give: Column, blame: Column) -> Column:
+        return F.struct(F.col(host).alias("host"), F.col(following).alias("next"), give.alias("give"), blame.alias("blame"))
+
+    both = F.array(step("source", "target", share, none), step("target", "source", none, share))
+    steps = stored(links.join(out, "source").select(F.inline(both)), "trust_steps")
     scores = start
     for number in range(1, rounds + 1):
         moved = scores.join(steps, "host").select(
@@ -117,8 +116,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
 
     Returns page_id, host, path, rule (the longest that fits, else null),
     verdict and distrust_share. A rule's verdict stands. Other pages are blocked
-    where distrust makes up more than ``limit`` of their host's trust and
-    distrust. Hosts that the rules mostly block are the blocked seeds; other
+    where distrust makes up more than ``limit`` of their host's trust, distrust and
+    FORGIVEN: with no trust, when over half of its links lead to blocked hosts. Hosts that the rules mostly block are the blocked seeds; other
     hosts with allowed pages are the trusted ones. A url that is null or has no
     ``://`` has empty host and path and is allowed, as are hosts that neither
     score reaches. Repeated rows are judged alike.
@@ -133,7 +132,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         F.when(2 * blocked > F.count("*"), 1.0).otherwise(0.0).alias("blocked"),
     )
     scores = spread_trust(host_links(judged), seeds)
-    share = F.col("distrust") / F.nullif(F.col("trust") + F.col("distrust"), F.lit(0.0))
+    share = F.col("distrust") / (F.col("trust") + F.col("distrust") + FORGIVEN)
     shares = stored(scores.select("host", share.alias("distrust_share")), "host_shares")
     verdict = F.coalesce(F.col("fit.verdict"), F.when(F.col("distrust_share") > limit, "block").otherwise("allow"))
     return judged.drop("html").join(shares, "host", "left").select(

@@ -40,19 +40,40 @@ def test_scores_equal_a_plain_walk(spark):
         spark.createDataFrame(seeds, "host string, trusted double, blocked double"), rounds=7,
     ).collect()
 
-    def walk(edges, start):
-        out: dict = {}
-        for a, _, w in edges:
-            out[a] = out.get(a, 0) + w
-        score = dict(start)
-        for _ in range(7):
-            following = {h: 0.15 * s for h, s in start.items()}
-            for a, b, w in edges:
-                following[b] = following.get(b, 0) + 0.85 * score.get(a, 0) * w / out[a]
-            score = following
-        return score
-
-    trust = walk(links, {"a": 0.5, "b": 0.5})
-    distrust = walk([(b, a, w) for a, b, w in links], {"c": 1.0})
+    trust = {"a": 1.0, "b": 1.0}
+    distrust = {"c": 1.0}
+    start, blame, out = dict(trust), dict(distrust), {}
+    for source, _, weight in links:
+        out[source] = out.get(source, 0) + weight
+    for _ in range(7):
+        moved, back = {h: 0.15 * s for h, s in start.items()}, {h: 0.15 * s for h, s in blame.items()}
+        for source, target, weight in links:
+            moved[target] = moved.get(target, 0) + 0.85 * trust.get(source, 0) * weight / out[source]
+            back[source] = back.get(source, 0) + 0.85 * distrust.get(target, 0) * weight / out[source]
+        trust, distrust = moved, back
     for r in got:
         assert abs(r.trust - trust.get(r.host, 0)) < 1e-12 and abs(r.distrust - distrust.get(r.host, 0)) < 1e-12
+
+
+def test_little_contact_with_blocked_hosts_is_forgiven(spark):
+    link = '<a href="http://{}/">'.format
+    good = [f"good{n}.org" for n in range(99)]
+    pages = [(f"http://{host}/fr/", "") for host in good] + [("http://spam.net/", "")]
+    pages += [
+        ("http://trusted.org/fr/", "".join(map(link, [*good, "spam.net"]))),
+        ("http://trusted.org/about", ""),
+        ("http://unknown.io/", "".join(map(link, [*good[:3], "spam.net"]))),
+        ("http://farm.io/", "".join(map(link, ["spam.net", "x.net", good[0]]))),
+        ("http://x.net/", ""),
+        ("http://b.co.uk/", link("spam.net")), ("http://a.co.uk/", ""),
+        ("http://shop.farm.io/", ""),
+    ]
+
+    def verdicts(more):
+        rows = [(n, url, html + "x" * 10 ** (n % 5), "clash") for n, (url, html) in enumerate(pages + more)]
+        judged = judge_pages(spark.createDataFrame(rows, COLUMNS)).where("host not like 'other%'").collect()
+        return {r.host + r.path: r.verdict for r in judged}
+
+    got = verdicts([])
+    assert {h for h, v in got.items() if v == "block"} == {"spam.net/", "x.net/", "farm.io/", "b.co.uk/", "shop.farm.io/"}
+    assert verdicts([(f"http://other{n}.org/fr/", "") for n in range(200)]) == got
