@@ -77,16 +77,52 @@ FAMILIES = (
     ("zpl", "zope", "zope public licen[cs]e", ("1 1", "2 0", "2 1")),
 )
 
-# Label, keyword and opening words of licence texts that do not name themselves.
+# What stands between the first words of a licence of the BSD family and the end of its second clause.
+BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+BSD_CLAUSES = BSD + "(?: [^ ]+){0,120}? provided with the distribution "
+PERSON = "permission is hereby granted free of charge to any person obtaining a copy"
+FEE = "permission to use copy modify and(?: or)? distribute this software"
+
+# Label, keyword and words that only this licence has: texts often do not name themselves.
 PASSAGES = (
-    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("bsd", "source and binary", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("zlib", "express or implied", "this software is provided as is without any express or implied warranty in no event will the authors"),
-    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
-    ("public-domain", "public domain", "(?:dedicated|released|placed) (?:to|into|in) the public domain"),
+    ("0bsd", "permission to use", FEE + " for any purpose with or without fee is hereby granted the software is provided"),
+    ("agpl-3", "affero", "the gnu affero general public license is a free copyleft license"),
+    ("apache-1.1", "source and binary", BSD_CLAUSES + "(?:3 )?the end user documentation included with the redistribution"),
+    ("beerware", "buy me a beer", "you think this stuff is worth it you can buy me a beer(?: in return)?"),
+    ("bsd", "source and binary", BSD),
+    ("bsd-2-clause", "source and binary", BSD_CLAUSES + "this software is provided"),
+    ("bsd-3-clause", "source and binary", BSD_CLAUSES + "(?:3 )?neither the name"),
+    ("bsd-4-clause", "source and binary", BSD_CLAUSES + "(?:3 )?all advertising materials mentioning features"),
+    ("bsl-1.0", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("gpl-2", "public license", "by contrast the gnu general public license is intended to guarantee your freedom"),
+    ("gpl-3", "public license", "the gnu general public license is a free copyleft license"),
+    ("hpnd", "permission to use", FEE + " and its documentation for any purpose and without fee is hereby granted"),
+    ("isc", "permission to use", FEE + " for any purpose with or without fee(?: is hereby granted provided that)?"),
+    ("json", "good not evil", "the software shall be used for good not evil"),
+    ("mit", "hereby granted", PERSON),
+    ("mit-0", "hereby granted", PERSON + "(?: [^ ]+){0,60}? software is furnished to do so the software is provided"),
+    ("ms-pl", "accept this license", "this license governs use of the accompanying software if you use the software you accept this license"),
+    ("ncsa", "hereby granted", PERSON + " of this software and associated documentation files the software to deal with the software"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("postgresql", "permission to use", FEE + " and its documentation for any purpose without fee and without a written agreement"),
     ("proprietary", "rights reserved", "all rights reserved"),
+    ("proprietary", "confidential", "(?:confidential and proprietary|proprietary and confidential)"),
+    ("public-domain", "public domain", "(?:dedicated|released|placed) (?:to|into|in) the public domain"),
+    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", "you just do what the fuck you want to"),
+    ("zlib", "express or implied", "this software is provided as is without any express or implied warranty in no event will the authors"),
 )
+
+# Licences whose notices often allow later versions too: label, keyword, name, versions.
+LATER = (
+    ("agpl", "affero", "affero general public license", ("3",)),
+    ("gfdl", "free documentation", "free documentation license", ("1 1", "1 2", "1 3")),
+    ("gpl", "general public", "general public license", ("1", "2", "3")),
+    ("lgpl", "general public", "(?:lesser|library) general public license", ("2", "2 1", "3")),
+)
+LATER_VERSION = "(?: as published by the free software foundation)?(?: either)?(?: version| v)? {}(?: of the license)? or(?: at your option)? any later version"
+# A claim that most open licences open with: it only counts where nothing else is found.
+CLAIM = "proprietary"
 GRANT = (
     "(?:licen[cs]ed|released|distributed|published|available|provided|covered) (?:under|by)"
     "(?: the)?(?: terms of)?(?: the)? "
@@ -105,7 +141,16 @@ def signature_rules() -> list[tuple[str, str, str, int, str]]:
             number = f"{name}(?: version| v)? {version}"
             rules.append((keyword, f"{full} name", full, VERSION, number))
             rules.append((keyword, f"{full} notice", full, NOTICE, GRANT + number))
-    return rules + [(keyword, f"{label} text", label, NOTICE, words) for label, keyword, words in PASSAGES]
+            # A line that names the licence for machines, such as SPDX-License-Identifier: GPL-2.0-only.
+            identifier = f"spdx license identifier {label.replace('-', ' ')} {version}(?: 0)?(?: only)?"
+            rules.append(("spdx license", f"{full} identifier", full, NOTICE, identifier))
+    for label, keyword, name, versions in LATER:
+        for version in versions:
+            full = f"{label}-{version.replace(' ', '.')}-or-later"
+            rules.append((keyword, f"{full} notice", full, NOTICE, f"(?:gnu )?{name}" + LATER_VERSION.format(version)))
+            identifier = f"spdx license identifier {label} {version}(?: 0)? or later"
+            rules.append(("spdx license", f"{full} identifier", full, NOTICE, identifier))
+    return rules + [(keyword, f"{label} text {number}", label, NOTICE, words) for number, (label, keyword, words) in enumerate(PASSAGES)]
 
 
 def _rule_groups() -> Column:
@@ -175,18 +220,21 @@ def licence_report(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, n_base (places of the fixed phrases), first_word and
     last_word (where the first and last of them start, else null), base_labels,
-    labels (those and the labels of detections that were kept) and score, the
+    labels (those and the labels of detections that were kept; a mere claim of
+    rights counts only where no licence is found) and score, the
     strength of the best evidence: 1 for a notice or licence text, less for a
     name, 0 for nothing. Null and empty texts have no words and no labels.
     """
     base = F.col("rule").isin(*PHRASES)
-    joined = lambda labels: F.array_join(F.sort_array(F.collect_set(labels)), ",")
+    joined = lambda labels: F.array_join(F.sort_array(labels), ",")
+    certain = F.collect_set(F.when(base | (F.col("kept") & (F.col("label") != CLAIM)), F.col("label")))
+    claimed = F.collect_set(F.when(F.col("kept") & (F.col("label") == CLAIM), F.col("label")))
     found = find_licences(docs).groupBy("key_id", "key_hash").agg(
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("first_word"))).alias("first_word"),
         F.max(F.when(base, F.col("first_word"))).alias("last_word"),
-        joined(F.when(base, F.col("label"))).alias("base_labels"),
-        joined(F.when(base | F.col("kept"), F.col("label"))).alias("labels"),
+        joined(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"),
+        joined(F.when(F.size(certain) > 0, certain).otherwise(claimed)).alias("labels"),
         F.max((F.col("priority") + 1) / (NOTICE + 1)).alias("score"),
     )
     n_words = word_count(F.col("text"), GAP).alias("n_words")
