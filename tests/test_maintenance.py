@@ -15,11 +15,20 @@ from plantpulse.streaming import quantiles
 from tests import compare
 
 
+JOBS = {
+    "work_orders": (maintenance.work_order_totals, maintenance.WORK_ORDER_TOTALS_SQL),
+    "stuck_sensors": (maintenance.stuck_sensors, maintenance.STUCK_SENSORS_SQL),
+    "probe_comparison": (maintenance.probe_comparison, maintenance.PROBE_COMPARISON_SQL),
+}
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
-def test_work_orders_match_sql(spark, data_root, tables):
-    folder = f"{data_root}/{tables}"
-    expected = compare.duckdb_rows(compare.duckdb_tables(folder), maintenance.WORK_ORDER_TOTALS_SQL)
-    assert compare.diff(compare.spark_rows(maintenance.work_order_totals(spark, folder)), expected) == ""
+@pytest.mark.parametrize("name", JOBS)
+def test_jobs_match_sql(spark, data_root, tables, name):
+    folder, (job, sql) = f"{data_root}/{tables}", JOBS[name]
+    expected = compare.duckdb_rows(compare.duckdb_tables(folder), sql)
+    assert expected[1]
+    assert compare.diff(compare.spark_rows(job(spark, folder)), expected) == ""
 
 
 def test_any_span_is_made_of_few_blocks_that_cover_it_once(spark):
