@@ -16,7 +16,8 @@ def frozen_runs(readings: DataFrame, min_times: int = MIN_TIMES) -> DataFrame:
     from_time, to_time and readings, the number of times. Repeats are put together
     before rows are sorted, so a window holds one row per time.
     """
-    values = readings.where(F.col("event_time").isNotNull()).select("device_id", "event_time", F.posexplode("sensors").alias("place", "value"))
+    # The outer form: the plain one adds a filter that parses every sensor again.
+    values = readings.where(F.col("event_time").isNotNull()).select("device_id", "event_time", F.posexplode_outer("sensors").alias("place", "value"))
     times = values.where(F.col("value").isNotNull()).groupBy("device_id", "place", "event_time").agg(
         F.min("value").alias("value"), (F.min("value") == F.max("value")).alias("agreed")
     )
