@@ -1,5 +1,6 @@
 """Line parsing: field access, number and time rules, malformed reasons."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -88,3 +89,9 @@ def test_malformed_reasons(spark):
     good = counted(parse_readings(lines_frame(spark, lines))).orderBy("offset").collect()
     assert [r.offset for r in good] == [6, 7]
     assert good[1].produced == Decimal("1.5") and good[1].anomalies == Decimal("10") and good[1].temperature == Decimal("-2.7")
+
+
+def test_parsing_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    parse_readings(lines_frame(spark, ["1,2,3"])).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000  # longer methods are never compiled
