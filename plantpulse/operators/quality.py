@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions import is_blank
+from plantpulse.functions import at_utc, is_blank
 from plantpulse.operators.readings import has_measures, parse_readings
 from plantpulse.operators.reports import with_share
 
@@ -65,10 +65,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def late_lines(readings: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Messages whose reading time (taken as UTC) is more than ``max_lag_seconds`` before arrival."""
     et = F.col("event_time")
-    event_utc = F.make_timestamp(
-        F.year(et), F.month(et), F.dayofmonth(et), F.hour(et), F.minute(et), F.second(et), F.lit("UTC")
-    )
-    lag_micros = F.unix_micros(F.col("timestamp")) - F.unix_micros(event_utc)
+    lag_micros = F.unix_micros(F.col("timestamp")) - F.unix_micros(at_utc(et))
     return (
         readings.where(et.isNotNull())
         .select("topic", "partition", "offset", "device_id", "event_time", F.col("timestamp").alias("appended_at"), lag_micros.alias("_lag"))

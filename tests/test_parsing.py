@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from plantpulse.functions import decode_utf8, parse_event_time, parse_measure
+from plantpulse.operators.quality import late_lines
 from plantpulse.operators.readings import counted, malformed, parse_readings
 from tests.conftest import lines_frame
 
@@ -95,3 +96,11 @@ def test_parsing_is_short_enough_for_the_jvm_to_compile(spark, capsys):
     parse_readings(lines_frame(spark, ["1,2,3"])).explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert max(sizes, default=0) < 8000  # longer methods are never compiled
+
+
+def test_late_lines_parse_each_time_about_once(spark, capsys):
+    lines = lines_frame(spark, [VALID]).withColumn("timestamp", F.timestamp_seconds(F.lit(1_704_070_801)))
+    late = late_lines(parse_readings(lines))
+    assert [r.lag_seconds for r in late.collect()] == [3601]
+    late.explain()
+    assert capsys.readouterr().out.count("RLIKE") <= 4
