@@ -8,6 +8,8 @@ spans may overlap at will without a line being read twice.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,28 +29,36 @@ def time_blocks(readings: DataFrame) -> DataFrame:
     at = wall_seconds(F.col("event_time"))
     measures = [F.when(F.col("event_time").isNotNull(), F.col(name)).alias(name) for name in ("produced", "anomalies", "temperature")]
     timed = readings.select("device_id", at.alias("at"), *measures)
+    # Lines of one second are put together first, so a busy device has one row per second to share out.
+    seconds = with_lines(summarize(timed, ("device_id", "at"))).repartition("device_id")
     size = F.explode(F.array(*[F.lit(s).cast("long") for s in BLOCK_SECONDS])).alias("size")
-    blocks = timed.select("*", size).withColumn("block", F.floor(F.col("at") / F.col("size")))
-    return with_lines(summarize(blocks, ("device_id", "size", "block")))
+    blocks = seconds.select("*", size).withColumn("block", F.floor(F.col("at") / F.col("size")))
+    return blocks.groupBy("device_id", "size", "block").agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    """Totals of several blocks."""
+    return [*[F.sum(name).cast(TOTAL_SQL).alias(name) for name in TOTALS], F.sum("log_count").alias("log_count")]
 
 
 def covering_blocks(start: Column, end: Column) -> Column:
     """The fewest blocks that make up the seconds from ``start`` up to but not including ``end``, as structs (size, block)."""
-    parts = []
-    for level, size in enumerate(BLOCK_SECONDS):
+
+    def numbers(first: Column, after: Column) -> Column:
+        return F.when(first < after, F.sequence(first, after - 1)).otherwise(F.array().cast("array<bigint>"))
+
+    def of_size(level: Column) -> Column:
+        size, ratio = level["size"], level["ratio"]
         low, high = F.ceil(start / size), F.floor(end / size)
-        if level + 1 < len(BLOCK_SECONDS):
-            ratio = BLOCK_SECONDS[level + 1] // size
-            inner_low, inner_high = F.ceil(start / (size * ratio)) * ratio, F.floor(end / (size * ratio)) * ratio
-            whole = inner_low >= inner_high  # no larger block fits in
-            pieces = [(low, F.when(whole, high).otherwise(inner_low)), (F.when(whole, high).otherwise(inner_high), high)]
-        else:
-            pieces = [(low, high)]
-        for first, after in pieces:
-            numbers = F.when(first < after, F.sequence(first, after - 1)).otherwise(F.array().cast("array<bigint>"))
-            sizes = F.array_repeat(F.lit(size).cast("long"), F.size(numbers))
-            parts.append(F.arrays_zip(sizes.alias("size"), numbers.alias("block")))
-    return F.concat(*parts)
+        inner_low, inner_high = F.ceil(start / (size * ratio)) * ratio, F.floor(end / (size * ratio)) * ratio
+        larger = inner_low < inner_high  # else no larger block fits in
+        before, after = numbers(low, F.when(larger, inner_low).otherwise(high)), numbers(F.when(larger, inner_high).otherwise(high), high)
+        return F.transform(F.concat(before, after), lambda block: F.struct(size.alias("size"), block.alias("block")))
+
+    # One small expression for all sizes: written out, they make a method too long to compile.
+    ratios = [larger // size for size, larger in pairwise(BLOCK_SECONDS)]
+    levels = [F.struct(F.lit(s).cast("long").alias("size"), F.lit(r).cast("long").alias("ratio")) for s, r in zip(BLOCK_SECONDS, [*ratios, None], strict=True)]
+    return F.flatten(F.transform(F.array(*levels), of_size))
 
 
 def span_totals(spans: DataFrame, blocks: DataFrame, key: str) -> DataFrame:
@@ -65,9 +75,7 @@ def span_totals(spans: DataFrame, blocks: DataFrame, key: str) -> DataFrame:
     bounds = attach_totals(spans.select(key, "device_id", "started_at", "finished_at"), known)
     bounds = bounds.select(key, "device_id", start.alias("start"), end.alias("end"))
     parts = bounds.where("start < end").select(key, "device_id", F.inline(covering_blocks(F.col("start"), F.col("end"))))
-    found = parts.join(blocks, ["device_id", "size", "block"]).groupBy(key).agg(
-        *[F.sum(name).cast(TOTAL_SQL).alias(name) for name in TOTALS], F.sum("log_count").alias("log_count")
-    )
+    found = parts.join(blocks, ["device_id", "size", "block"]).groupBy(key).agg(*_sums())
     zeros = {name: F.coalesce(F.col(name), F.lit(0).cast(TOTAL_SQL)) for name in TOTALS}
     return spans.select(key, "device_id").join(found, key, "left").withColumns(
         {**zeros, "log_count": F.coalesce(F.col("log_count"), F.lit(0).cast("long"))}

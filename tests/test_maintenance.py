@@ -41,6 +41,20 @@ def test_any_span_is_made_of_few_blocks_that_cover_it_once(spark):
         assert len(row.blocks) <= 2 * 59 + 6 * 12
 
 
+def test_code_for_long_spans_compiles(spark):
+    fallback = "spark.sql.codegen.fallback"
+    day = lambda n: datetime(2026, 3, n)
+    readings = spark.createDataFrame([("a", day(n), 1, 0, 30) for n in (1, 2, 2, 9)], "device_id string, event_time timestamp_ntz, produced int, anomalies int, temperature int")
+    orders = spark.createDataFrame([(1, "a", day(2), day(9)), (2, "a", day(1), None)], "id int, device_id string, started_at timestamp_ntz, finished_at timestamp_ntz")
+    before = spark.conf.get(fallback)
+    spark.conf.set(fallback, "false")
+    try:
+        got = spans.span_totals(orders, spans.time_blocks(readings), "id").collect()
+    finally:
+        spark.conf.set(fallback, before)
+    assert {(r.id, r.log_count) for r in got} == {(1, 2), (2, 4)}
+
+
 def cheapest(values, size, cost):
     """Cost of the best division, by trying every one."""
     best = {0: 0.0}
