@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.schema import SENSOR_COUNT
+
 MIN_TIMES = 3
 
 
@@ -12,27 +14,38 @@ def frozen_runs(readings: DataFrame, min_times: int = MIN_TIMES) -> DataFrame:
     """Runs of at least ``min_times`` successive reading times at which a sensor of a device has one and the same value.
 
     A time with different values is in no run and ends the one before; times without
-    a valid value are passed over. Returns device_id, sensor (from 1), value,
-    from_time, to_time and readings, the number of times. Repeats are put together
-    before rows are sorted, so a window holds one row per time.
+    a valid value are passed over. A run has two times or more. Returns device_id, sensor (from 1),
+    value, from_time, to_time and readings, the number of times. All sensors of a time stay
+    in one row; only values that repeat the one before get rows of their own.
     """
-    # The outer form: the plain one adds a filter that parses every sensor again.
-    values = readings.where(F.col("event_time").isNotNull()).select("device_id", "event_time", F.posexplode_outer("sensors").alias("place", "value"))
-    times = values.where(F.col("value").isNotNull()).groupBy("device_id", "place", "event_time").agg(
-        F.min("value").alias("value"), (F.min("value") == F.max("value")).alias("agreed")
-    )
-    in_order = Window.partitionBy("device_id", "place").orderBy("event_time")
-    before = F.lag(F.when(F.col("agreed"), F.col("value"))).over(in_order)
-    starts = F.when(F.col("agreed") & (before == F.col("value")), 0).otherwise(1)
-    numbered = times.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
-    runs = numbered.where("agreed").groupBy("device_id", "place", "run").agg(
+    numbers = range(1, SENSOR_COUNT + 1)
+    # Readings without a time count as null: a filter would be pushed below the parsing and parse the time twice.
+    timed = readings.select("device_id", "event_time", F.when(F.col("event_time").isNotNull(), F.col("sensors")).alias("sensors"))
+    extremes = [f(F.get("sensors", F.lit(n - 1))).alias(f"{name}_{n}") for n in numbers for name, f in (("low", F.min), ("high", F.max))]
+    times = timed.groupBy("device_id", "event_time").agg(*extremes)
+    earlier = Window.partitionBy("device_id").orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1)
+    agreed = {n: F.when(F.col(f"low_{n}") == F.col(f"high_{n}"), F.col(f"low_{n}")) for n in numbers}
+    known = {n: F.when(F.col(f"low_{n}").isNotNull(), F.struct("event_time", agreed[n].alias("value"))) for n in numbers}
+    paired = times.select("*", *[F.last(known[n], ignorenulls=True).over(earlier).alias(f"before_{n}") for n in numbers])
+    repeated = [
+        F.when(
+            agreed[n] == F.col(f"before_{n}.value"),
+            F.struct(F.lit(n).alias("sensor"), agreed[n].alias("value"), F.col(f"before_{n}.event_time").alias("before")),
+        )
+        for n in numbers
+    ]
+    found = paired.select("device_id", "event_time", F.inline(F.array_compact(F.array(*repeated))))
+    # A run goes on while each value repeats that of the repeat before it.
+    in_order = Window.partitionBy("device_id", "sensor").orderBy("event_time")
+    found = found.withColumn("starts", F.when(F.lag("event_time").over(in_order) == F.col("before"), 0).otherwise(1))
+    found = found.withColumn("run", F.sum("starts").over(in_order))
+    runs = found.groupBy("device_id", "sensor", "run").agg(
         F.first("value").alias("value"),
-        F.min("event_time").alias("from_time"),
+        F.min("before").alias("from_time"),
         F.max("event_time").alias("to_time"),
-        F.count("*").alias("readings"),
+        (F.count("*") + 1).alias("readings"),
     )
-    sensor = (F.col("place") + 1).alias("sensor")
-    return runs.where(F.col("readings") >= min_times).select("device_id", sensor, "value", "from_time", "to_time", "readings")
+    return runs.where(F.col("readings") >= min_times).drop("run")
 
 
 def compare_with_probe(readings: DataFrame, series: DataFrame) -> DataFrame:

@@ -55,6 +55,16 @@ def test_code_for_long_spans_compiles(spark):
     assert {(r.id, r.log_count) for r in got} == {(1, 2), (2, 4)}
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sensors_get_rows_of_their_own_only_after_times_are_put_together(spark, data_root):
+    plan = plan_of(maintenance.stuck_sensors(spark, f"{data_root}/odd"))
+    assert plan.count("as timestamp_ntz") == 1
+    assert plan.index("Generate inline") < plan.rindex("Aggregate [")
+
+
 def cheapest(values, size, cost):
     """Cost of the best division, by trying every one."""
     best = {0: 0.0}
