@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.operators.metrics import summarize, with_lines
 from plantpulse.schema import SENSOR_COUNT
 
 MIN_TIMES = 3
@@ -49,15 +50,17 @@ def frozen_runs(readings: DataFrame, min_times: int = MIN_TIMES) -> DataFrame:
 
 
 def compare_with_probe(readings: DataFrame, series: DataFrame) -> DataFrame:
-    """Daily means of the counted ``readings`` of each device and of what its probe showed at the time.
+    """Daily means of the ``readings`` of each device that count and of what its probe showed at the time.
 
     ``series`` has one temperature per device_id and measured_at. Each reading is compared
     with the latest one at or before it; readings without one are left out. Returns
     device_id, reading_date, readings, mean_temperature and mean_probe. Readings of one
     time are added up first, so a busy device has one row per time to sort.
     """
-    lines = readings.where(F.col("event_time").isNotNull()).groupBy("device_id", F.col("event_time").alias("at")).agg(
-        F.sum("temperature").alias("total"), F.count("*").alias("lines")
+    # Readings without a time count as invalid: a filter would be pushed below the parsing and parse every field twice.
+    timed = readings.withColumn("temperature", F.when(F.col("event_time").isNotNull(), F.col("temperature")))
+    lines = with_lines(summarize(timed, ("device_id", "event_time"))).select(
+        "device_id", F.col("event_time").alias("at"), F.col("temperature_total").alias("total"), F.col("log_count").alias("lines")
     )
     probes = series.select("device_id", F.col("measured_at").alias("at"), F.col("temperature").alias("probe"))
     # The probe's row of a time comes before the readings of that time.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plantpulse.functions import device_field
 from plantpulse.operators import levels, nearids, sensors, spans
 from plantpulse.operators.metrics import with_mean_temperature
-from plantpulse.operators.readings import counted
 from plantpulse.plans import common
 from plantpulse.sources.tables import read_table
 
@@ -36,7 +35,7 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
 def probe_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Reported temperatures of each device and day against its second probe."""
     series = levels.probe_series(read_table(spark, folder, "probe_readings"))
-    return sensors.compare_with_probe(counted(common.topic_readings(spark, folder), require_device=False), series)
+    return sensors.compare_with_probe(common.topic_readings(spark, folder), series)
 
 
 def near_watched_ids(spark: SparkSession, folder: str) -> DataFrame:

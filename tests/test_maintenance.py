@@ -59,6 +59,10 @@ def plan_of(frame):
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_probe_comparison_parses_each_time_once(spark, data_root):
+    assert plan_of(maintenance.probe_comparison(spark, f"{data_root}/odd")).count("as timestamp_ntz") == 1
+
+
 def test_sensors_get_rows_of_their_own_only_after_times_are_put_together(spark, data_root):
     plan = plan_of(maintenance.stuck_sensors(spark, f"{data_root}/odd"))
     assert plan.count("as timestamp_ntz") == 1
