@@ -8,11 +8,13 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from plantpulse.operators import levels, nearids, spans
+from plantpulse.operators import levels, nearids, sensors, spans
+from plantpulse.operators.readings import parse_readings
 from plantpulse.plans import common, maintenance
 from plantpulse.sources.topic import read_topic_mirror
 from plantpulse.streaming import quantiles
 from tests import compare
+from tests.conftest import lines_frame
 
 
 JOBS = {
@@ -59,12 +61,18 @@ def plan_of(frame):
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_probe_comparison_parses_each_time_once(spark, data_root):
-    assert plan_of(maintenance.probe_comparison(spark, f"{data_root}/odd")).count("as timestamp_ntz") == 1
+@pytest.fixture()
+def parsed(spark):
+    return parse_readings(lines_frame(spark, ["2400,1,vm-1,1,0,30.0" + ",7.5" * 13 + ",2026-03-01 00:00:00"]))
 
 
-def test_sensors_get_rows_of_their_own_only_after_times_are_put_together(spark, data_root):
-    plan = plan_of(maintenance.stuck_sensors(spark, f"{data_root}/odd"))
+def test_probe_comparison_parses_each_time_once(spark, parsed):
+    probes = spark.createDataFrame([], "device_id string, measured_at timestamp_ntz, temperature double")
+    assert plan_of(sensors.compare_with_probe(parsed, probes)).count("as timestamp_ntz") == 1
+
+
+def test_sensors_get_rows_of_their_own_only_after_times_are_put_together(parsed):
+    plan = plan_of(sensors.frozen_runs(parsed))
     assert plan.count("as timestamp_ntz") == 1
     assert plan.index("Generate inline") < plan.rindex("Aggregate [")
 
