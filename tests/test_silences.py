@@ -40,3 +40,25 @@ def test_open_alarms_survive_a_restart_and_are_cleared_once(spark, scratch):
     assert deliver(message("10", 40), message("11", 40)) == [("10", 0, 40)]
     assert deliver(message("11", 64.5)) == [("10", 0, 40), ("10", 40, None), ("11", 40, 64.5)]
     assert spark.read.parquet(f"{scratch}/events").count() == 4  # raised and cleared, raised, and a gap seen at its end
+
+
+def test_lines_are_split_once(spark, data_root, scratch):
+    stream = read_topic_mirror(spark, f"{data_root}/odd/topic_messages.parque[t]", streaming=True)
+    writer = silences.signs_of_life(stream).writeStream.format("noop").option("checkpointLocation", scratch)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count("split(") == 1
+
+
+def test_devices_that_share_state_are_watched_one_by_one(spark, scratch):
+    def deliver(*rows):
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = read_topic_mirror(spark, f"{scratch}/topic", streaming=True)
+        silences.start_silence_alarms(stream, scratch, buckets=1, available_now=True).awaitTermination()
+        events = spark.read.parquet(f"{scratch}/events").collect()
+        return sorted((r.device_id, r.last_seen // 3_600_000_000 - START.timestamp() // 3600, r.cleared is not None) for r in events)
+
+    assert deliver(message("10", 0), message("11", 5), message("12", 27)) == [("10", 0, False)]
+    # Raised at different times, and none again when another device reports.
+    assert deliver(message("12", 30)) == [("10", 0, False), ("11", 5, False)]
+    assert deliver(message("12", 40), message("11", 41)) == [("10", 0, False), ("11", 5, False), ("11", 5, True)]
