@@ -91,8 +91,11 @@ def store_parsed_readings(
     """
     readings = common.topic_readings(spark, folder)
     storable = has_measures() & (F.col("device_id") != F.lit("")) & (F.col("field_count") >= 6)
-    rows = readings.where(storable).select(*POSITION, *READING_COLUMNS, F.to_date("event_time").alias("event_date"))
-    rejected = readings.where(~storable).select(*POSITION, "line")
+    # Parsed and written once: a filter on the readings would parse every line again, for either table.
+    parsed = readings.select(*POSITION, *READING_COLUMNS, storable.alias("storable"), F.when(~storable, F.col("line")).alias("line"))
+    parsed = common.materialize(parsed, "parsed_readings")
+    rows = parsed.where("storable").select(*POSITION, *READING_COLUMNS, F.to_date("event_time").alias("event_date"))
+    rejected = parsed.where("NOT storable").select(*POSITION, "line")
     root = table_dir or run_dir(spark, "parsed_readings")
     version = input_fingerprint(common.messages(spark, folder))
     # Rebalancing by date keeps few files per date; adaptive execution splits

@@ -9,6 +9,10 @@ from plantpulse.sinks.files import complete_versions, read_latest
 from plantpulse.streaming import jobs
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fail_names_first_malformed_line(spark, data_root):
     with pytest.raises(MalformedLineError) as error:
         topic.malformed_lines(spark, f"{data_root}/odd", on_malformed="fail")
@@ -27,6 +31,16 @@ def test_parsed_store_rerun_replaces(spark, data_root, scratch):
     assert once.count() + rejected.count() == messages
 
 
+def test_parsed_store_splits_no_line_again_for_its_two_tables(spark, data_root, scratch, monkeypatch):
+    plans = []
+    for name in ("write_version", "write_quarantine"):
+        write = getattr(topic, name)
+        noted = lambda frame, *args, write=write, **options: plans.append(plan_of(frame)) or write(frame, *args, **options)
+        monkeypatch.setattr(topic, name, noted)
+    topic.store_parsed_readings(spark, f"{data_root}/odd", table_dir=scratch)
+    assert len(plans) == 2 and not any("split(" in plan for plan in plans)
+
+
 def test_resume_saves_next_positions(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     result = jobs.metrics_stream_resume(spark, folder, out_dir=scratch)
