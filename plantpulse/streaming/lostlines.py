@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import ListState
 
 from plantpulse.functions import decode_utf8
 from plantpulse.session import run_dir
@@ -22,8 +24,10 @@ LATENESS_SECONDS = 600
 BUCKETS = 512
 COLLECTED = "source_file string, line_no long, value string, read_at timestamp"
 LOST = "source_file string, line_no long, line string, read_at long"
-LINE_STATE = "digest string, at long, source_file string, line_no long, line string"
-MESSAGE_STATE = "digest string, at long"
+# State holds lines (digest, at, source_file, line_no, line) and messages (digest, at) in pickled
+# lists, one for each batch of rows: storing and fetching them one by one takes most of the time.
+CHUNK = "rows binary"
+CHUNK_ROWS = 10_000
 
 
 def sent_text(value: Column) -> Column:
@@ -47,7 +51,7 @@ def _arrivals(text: Column, at: str, buckets: int, **line: Column) -> list[Colum
 def unsent(lines: list[tuple], messages: list[tuple], limit: int, now: int) -> tuple[list, list, list]:
     """Settle every line whose time is up at ``now``; all times in microseconds.
 
-    ``lines`` are rows of LINE_STATE and ``messages`` of MESSAGE_STATE. Lines of equal
+    ``lines`` and ``messages`` are as kept in state (see CHUNK). Lines of equal
     text are served in order, each with the earliest message not yet taken. Returns the
     lines without a message, and the lines and messages that later calls still need.
     """
@@ -74,6 +78,14 @@ def unsent(lines: list[tuple], messages: list[tuple], limit: int, now: int) -> t
     return lost, later, [message for message in kept if message[1] >= now - limit]
 
 
+def chunk(rows: Iterable[tuple]) -> tuple[bytes]:
+    return (pickle.dumps(list(rows)),)
+
+
+def unpacked(state: ListState) -> list[tuple]:
+    return [row for (rows,) in state.get() for row in pickle.loads(rows)] if state.exists() else []
+
+
 class LineWatch(StatefulProcessor):
     """Keeps the lines and messages of the last hour, with a timer for when the oldest is over an hour old."""
 
@@ -82,8 +94,8 @@ class LineWatch(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.lines = handle.getListState("lines", LINE_STATE)
-        self.messages = handle.getListState("messages", MESSAGE_STATE)
+        self.lines = handle.getListState("lines", CHUNK)
+        self.messages = handle.getListState("messages", CHUNK)
         self.oldest = handle.getValueState("oldest", "at long")
 
     def watch(self, oldest: int) -> None:
@@ -101,22 +113,22 @@ class LineWatch(StatefulProcessor):
             numbered = batch["line_no"].notna()
             lines, messages = batch[numbered], batch[~numbered]
             if len(messages):
-                self.messages.appendList(list(zip(messages["digest"], messages["at"].tolist(), strict=True)))
+                self.messages.appendValue(chunk(zip(messages["digest"], messages["at"].tolist(), strict=True)))
             if len(lines):
                 numbers = lines["line_no"].astype("int64").tolist()
-                self.lines.appendList(
-                    list(zip(lines["digest"], lines["at"].tolist(), lines["source_file"], numbers, lines["line"], strict=True))
+                self.lines.appendValue(
+                    chunk(zip(lines["digest"], lines["at"].tolist(), lines["source_file"], numbers, lines["line"], strict=True))
                 )
         if oldest is not None and not (self.oldest.exists() and self.oldest.get()[0] <= oldest):
             self.watch(oldest)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        lines, messages = [list(map(tuple, state.get())) if state.exists() else [] for state in (self.lines, self.messages)]
+        lines, messages = [unpacked(state) for state in (self.lines, self.messages)]
         lost, lines, messages = unsent(lines, messages, self.limit, timerValues.getCurrentWatermarkInMs() * 1000)
         for state, rest in ((self.lines, lines), (self.messages, messages)):
             if rest:
-                state.put(rest)
+                state.put([chunk(rest[i : i + CHUNK_ROWS]) for i in range(0, len(rest), CHUNK_ROWS)])
             else:
                 state.clear()
         self.oldest.clear()

@@ -1,7 +1,9 @@
 """Lost lines: equal to serving every line in turn from all messages, reported in time and once."""
 
 from datetime import datetime, timedelta, timezone
+from unittest.mock import MagicMock
 
+import pandas as pd
 import pytest
 
 from plantpulse.plans.common import topic_lines_frame
@@ -61,3 +63,27 @@ def test_lines_are_reported_in_time_and_once_across_restarts(spark, scratch):
     assert deliver([(5, "\ufeffc", 55)], [("b", 63), ("c", 56)], 62) == [2]
     assert deliver([(6, "d", 100)], [("d", 101), ("", 102)], 110) == [2, 3, 4]
     assert deliver([], [], 300) == [2, 3, 4]
+
+
+class Entries(list):
+    """A list state in memory."""
+
+    appendValue, appendList = list.append, list.extend
+
+    def exists(self):
+        return bool(self)
+
+    def get(self):
+        return iter(self)
+
+
+def test_rows_that_come_together_are_one_entry_of_state():
+    watch, handle, states = lostlines.LineWatch(3600), MagicMock(), {}
+    handle.getListState.side_effect = lambda name, schema: states.setdefault(name, Entries())
+    handle.getValueState.return_value.exists.return_value = False
+    watch.init(handle)
+    rows = [(f"text {i}", i) for i in range(50)]
+    batch = pd.DataFrame(rows, columns=["digest", "at"]).assign(source_file=None, line_no=None, line=None)
+    list(watch.handleInputRows((0,), iter([batch]), None))
+    assert len(states["messages"]) == 1 and not states["lines"]
+    assert lostlines.unpacked(states["messages"]) == rows
