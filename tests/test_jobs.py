@@ -1,10 +1,13 @@
 """Job-level behaviour: failing on malformed lines, reruns, saved positions, event-time windows."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
 from plantpulse.operators.readings import MalformedLineError, counted, parse_readings
 from plantpulse.plans import common, topic
+from plantpulse.schema import ENVELOPE_SCHEMA
 from plantpulse.sinks.files import complete_versions, read_latest
 from plantpulse.streaming import jobs
 
@@ -31,13 +34,17 @@ def test_parsed_store_rerun_replaces(spark, data_root, scratch):
     assert once.count() + rejected.count() == messages
 
 
-def test_parsed_store_splits_no_line_again_for_its_two_tables(spark, data_root, scratch, monkeypatch):
+def test_parsed_store_splits_no_line_again_for_its_two_tables(spark, scratch, monkeypatch):
+    at = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = [(None, bytearray(line, "utf-8"), "t", 0, i, at, 0) for i, line in enumerate(["10,1,h,5,0,30.5", "10,1,h,five,0,30.5"])]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{scratch}/topic_messages.parquet")
     plans = []
     for name in ("write_version", "write_quarantine"):
         write = getattr(topic, name)
         noted = lambda frame, *args, write=write, **options: plans.append(plan_of(frame)) or write(frame, *args, **options)
         monkeypatch.setattr(topic, name, noted)
-    topic.store_parsed_readings(spark, f"{data_root}/odd", table_dir=scratch)
+    stored = topic.store_parsed_readings(spark, scratch, table_dir=f"{scratch}/table")
+    assert [row.offset for row in stored.collect()] == [0]
     assert len(plans) == 2 and not any("split(" in plan for plan in plans)
 
 

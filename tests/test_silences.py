@@ -42,9 +42,10 @@ def test_open_alarms_survive_a_restart_and_are_cleared_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/events").count() == 4  # raised and cleared, raised, and a gap seen at its end
 
 
-def test_lines_are_split_once(spark, data_root, scratch):
-    stream = read_topic_mirror(spark, f"{data_root}/odd/topic_messages.parque[t]", streaming=True)
-    writer = silences.signs_of_life(stream).writeStream.format("noop").option("checkpointLocation", scratch)
+def test_lines_are_split_once(spark, scratch):
+    spark.createDataFrame([message("10", 0)], ENVELOPE_SCHEMA).write.parquet(f"{scratch}/topic")
+    stream = read_topic_mirror(spark, f"{scratch}/topic", streaming=True)
+    writer = silences.signs_of_life(stream).writeStream.format("noop").option("checkpointLocation", f"{scratch}/checkpoint")
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     assert query._jsq.explainInternal(False).count("split(") == 1
