@@ -28,6 +28,8 @@ MAX_SEGMENTS = 64
 POOL_TOKENS, POOL_PIECES = 1_000_000, 4_000
 CACHED_WORDS = 1_200_000
 BAR = "\x01"
+# Punctuation that ends words; what ends a special token, like > or ], isn't here.
+MARKS = b"!\"#$%&'()*+,-./:;=?@~"
 
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -40,7 +42,8 @@ def _encoder(tokenizer: str) -> Callable[[str], bytes]:
 
     The tokenizer never joins characters across white space, so a text's ids are
     those of its white-space-separated chunks in turn, and chunks are remembered
-    from text to text.
+    from text to text. Nor does it join a letter or digit to punctuation after it, so
+    a word is encoded once, whatever follows it.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
@@ -48,32 +51,50 @@ def _encoder(tokenizer: str) -> Callable[[str], bytes]:
     encode = Tokenizer.from_str(tokenizer).encode_batch_fast
     known: dict[bytes, bytes] = {}
     [bar] = encode([BAR], add_special_tokens=False)
+    mark = BAR.encode()
 
     def learn(new: list[bytes]) -> None:
         """Encode many chunks as one text, with a mark between them that none contains."""
-        marked = [chunk for chunk in new if BAR.encode() in chunk]
-        plain = [chunk for chunk in new if BAR.encode() not in chunk]
-        text = f" {BAR} ".join(chunk.decode() for chunk in plain)
-        [found] = encode([text], add_special_tokens=False)
+        marked = [chunk for chunk in new if mark in chunk] if mark in b" ".join(new) else []
+        plain = [chunk for chunk in new if mark not in chunk] if marked else new
+        [found] = encode([(b" %b " % mark).join(plain).decode()], add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4")
-        ends = [*np.flatnonzero(ids == bar.ids[0]).tolist(), len(ids)] if len(bar.ids) == 1 else []
+        ends = [*(4 * np.flatnonzero(ids == bar.ids[0])).tolist(), 4 * len(ids)] if len(bar.ids) == 1 else []
         if len(ends) == len(plain):
-            start = 0
+            start, ids = 0, ids.tobytes()
             for chunk, end in zip(plain, ends, strict=True):
-                known[chunk] = ids[start:end].tobytes()
-                start = end + 1
+                known[chunk] = ids[start:end]
+                start = end + 4
         else:
             marked = new  # a vocabulary that uses the mark's id for something else too
-        for chunk, found in zip(marked, encode([c.decode() for c in marked], add_special_tokens=False), strict=True):
-            known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+        if marked:
+            for chunk, found in zip(marked, encode([c.decode() for c in marked], add_special_tokens=False), strict=True):
+                known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def learn_words(new: set[bytes]) -> None:
+        """Encode chunks, those that end in punctuation as a word and its marks."""
+        parts, cut = set(), []
+        for chunk in new:
+            word = chunk.rstrip(MARKS)
+            # An ASCII letter or digit, or a Latin-1 letter: others may turn into several characters.
+            if len(word) < len(chunk) and (word[-1:].isalnum() or word[-2:-1] == b"\xc3" and word[-1] not in b"\x97\xb7"):
+                marks = chunk[len(word) :]
+                cut.append((chunk, word, marks))
+                parts.update((word, marks))
+            else:
+                parts.add(chunk)
+        if unknown := parts.difference(known):
+            learn(list(unknown))
+        for chunk, word, marks in cut:
+            known[chunk] = known[word] + known[marks]
 
     def ids(text: str) -> bytes:
         if len(known) > CACHED_WORDS:
             known.clear()
         chunks = text.encode().split()  # bytes split at ASCII white space only
-        if new := list({chunk for chunk in chunks if chunk not in known}):
-            learn(new)
-        return b"".join([known[chunk] for chunk in chunks])
+        if new := set(chunks).difference(known):
+            learn_words(new)
+        return b"".join(map(known.__getitem__, chunks))
 
     return ids
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from plantpulse.llm.packing import TOKENIZER, fill, pack_documents
+from plantpulse.llm.packing import TOKENIZER, _encoder, fill, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 COLUMNS = "doc_id long, text string, length int"
@@ -37,6 +37,29 @@ def test_pieces_join_to_the_documents_and_sequences_to_little_padding(spark, dat
     assert padding < 0.01 * sum(r.length for parts in sequences.values() for r in parts)
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    seen = []
+    tokenizer = Tokenizer.from_file(FILE)
+
+    class Watched:
+        @staticmethod
+        def from_str(_):
+            return Watched()
+
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Watched)
+    encode = _encoder.__wrapped__("")
+    # Made-up words with all kinds of ends.
+    words = ["plant", "don't", "caf\u00e9", "\u0130", "e\u0301", "\u00d7", "\u00b2", "x\u2026", "9", "<|endoftext|>", "<|endoftext", "'", "\u0436", "A\u030a", "\u00c5"]
+    ends = ["", ".", ",", "'", "'s", "...", "!?)", "$$$", "|>", ".\u0301", "=\u0338", "-", "'.s"]
+    for text in [" ".join(word + end for word in words) for end in ends] + [f"{w}{e}" for w in words for e in ends]:
+        assert np.frombuffer(encode(text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert sum("plant" in text for text in seen) < len(ends)
+
+
 def test_limits_hold_together():
     rng = np.random.default_rng(5)
     tokens = rng.integers(1, 300, 400)
