@@ -1,6 +1,6 @@
 """Column expressions shared by every operator; all run inside the JVM."""
 
-from plantpulse.functions.numbers import float32_measure, parse_measure, parse_stored_number, truncate_whole
+from plantpulse.functions.numbers import float32_measure, parse_measure, parse_measures, parse_stored_number, truncate_whole
 from plantpulse.functions.text import (
     decode_utf8,
     device_field,
@@ -20,6 +20,7 @@ __all__ = [
     "is_blank",
     "parse_event_time",
     "parse_measure",
+    "parse_measures",
     "parse_stored_number",
     "split_fields",
     "trim_controls",

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from plantpulse.functions import decode_utf8, parse_event_time, parse_measure
+from plantpulse.functions import decode_utf8, parse_event_time, parse_measure, parse_measures
 from plantpulse.operators.quality import late_lines
 from plantpulse.operators.readings import counted, malformed, parse_readings
 from tests.conftest import lines_frame
@@ -104,3 +104,11 @@ def test_late_lines_parse_each_time_about_once(spark, capsys):
     assert [r.lag_seconds for r in late.collect()] == [3601]
     late.explain()
     assert capsys.readouterr().out.count("RLIKE") <= 4
+
+
+def test_sensors_are_cast_together_and_odd_ones_read_alone(spark):
+    # Made-up fields in every way a collector may write them.
+    odd = ["1", "", None, " 2.5\n", "1e3", "1e-9999", "nan", "٣", "-.5", "5.", "1d", "99999999999999999", "0.00005", "Infinity", "0x1"]
+    frame = spark.createDataFrame([([a, b, "7.25"],) for a in odd for b in odd], "x array<string>")
+    together, alone = parse_measures(F.col("x")), F.array(*[parse_measure(F.get("x", i)) for i in range(3)])
+    assert frame.where(~together.eqNullSafe(alone)).count() == 0
