@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from plantpulse.schema import FIELD_NAMES
 
+# Shares per input split when lines are dealt out by device. Lines take several times
+# the space of the typed columns they come from, so one split fills a number of tasks.
+SHARES_PER_SPLIT = 16
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -166,8 +170,12 @@ def write_logs(readings: DataFrame, path: str) -> None:
     lines = readings.select(format_line(readings).alias("value"), "device_id")
     # Rebalancing by device keeps the files per device few, while adaptive
     # execution splits a device with a large share of the rows over several
-    # tasks instead of one.
-    lines.hint("rebalance", "device_id").write.mode("append").partitionBy("device_id").text(path)
+    # tasks instead of one. It splits any share that is too large for a task, and
+    # each of that share's devices then gets a file from every piece, so the
+    # number of shares follows the input. Small ones are put together again.
+    session_shares = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(session_shares, SHARES_PER_SPLIT * readings.rdd.getNumPartitions())
+    lines.hint("rebalance", shares, "device_id").write.mode("append").partitionBy("device_id").text(path)
 
 
 def read_exported_logs(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import json
 import os
 from decimal import Decimal
+from pathlib import Path
 
 from plantpulse.operators.readings import parse_readings
+from plantpulse.schema import FIELD_NAMES
 from plantpulse.sinks.files import format_line, read_exported_logs, write_logs
 from plantpulse.sources.spool import read_logs
 from plantpulse.sources.topic import kafka_options, starting_offsets
@@ -56,6 +58,26 @@ def test_log_export_reads_back_exactly(spark, data_root, scratch):
     assert expected.unionByName(expected).exceptAll(back).count() == 0
 
 
+def test_large_exports_keep_one_file_per_device(spark, scratch):
+    # Sizes stand in for a large archive: a task takes 16 kB, one busy device has more than that.
+    measures = [f"CAST(rand({i}) * 100 AS DECIMAL(18,4)) AS {name}" for i, name in enumerate(FIELD_NAMES[3:-1])]
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr(
+        "CAST(if(id % 5 = 0, 0, id % 400) AS STRING) AS device_id", "'22' AS attr_1", "CAST(NULL AS STRING) AS attr_2", *measures, "timestamp_ntz'2026-03-01 00:00:00' AS event_time"
+    )
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "16k")
+    try:
+        write_logs(rows, scratch)
+    finally:
+        spark.conf.set(advisory, before)
+    files = {f.name: len(list(f.glob("part-*"))) for f in Path(scratch).glob("device_id=*")}
+    assert len(files) == 321
+    assert files["device_id=0"] > 1  # shared out over several tasks
+    assert sum(files.values()) < 1.2 * len(files)
+    assert read_exported_logs(spark, scratch).count() == 8000
+
+
 def test_kafka_options(spark):
     options = kafka_options("broker:9092", ["plant-telemetry", "plant-telemetry-retry"], {"plant-telemetry": {0: 5, 1: 7}}, 1000)
     assert options["subscribe"] == "plant-telemetry,plant-telemetry-retry"
