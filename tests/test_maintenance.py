@@ -57,6 +57,46 @@ def test_code_for_long_spans_compiles(spark):
     assert {(r.id, r.log_count) for r in got} == {(1, 2), (2, 4)}
 
 
+def test_overlapping_spans_equal_adding_up_their_lines(spark):
+    rng = np.random.default_rng(3)
+    # Around 1970 and across borders of blocks; several lines of one second; no device.
+    moment = lambda n: datetime(1970, 1, 1) + timedelta(seconds=int(n))
+    border = spans.DEALT_SECONDS
+    seconds = [*rng.integers(-3 * border, 9 * border, 300), *[border - 1, border, border, border + 1, 0] * 3]
+    lines = [(("a", "b", None)[rng.integers(3)], int(n), int(rng.integers(-5, 50))) for n in seconds]
+    readings = [(device, moment(n), made, 1, made * 2) for device, n, made in lines] + [("a", None, 7, 7, 7), ("a", moment(5), None, 7, 7)]
+    bounds = [(border, border), (border - 1, border + 1), (border, 2 * border), (0, None), (5, 4), (-9 * border, 99 * border)]
+    bounds += [tuple(map(int, rng.integers(-4 * border, 10 * border, 2))) for _ in range(60)]
+    orders = [(i, device, low, high) for i, (device, (low, high)) in enumerate((d, b) for d in ("a", "b", "silent", None) for b in bounds)]
+    rows = [(i, device, moment(low), None if high is None else moment(high)) for i, device, low, high in orders]
+    got = spans.span_totals(
+        spark.createDataFrame(rows, "id int, device_id string, started_at timestamp_ntz, finished_at timestamp_ntz"),
+        spans.time_blocks(spark.createDataFrame(readings, "device_id string, event_time timestamp_ntz, produced int, anomalies int, temperature int")),
+        "id",
+    ).collect()
+    expected = {}
+    for i, device, low, high in orders:
+        own = [made for d, n, made in lines if device and d == device and low <= n and (high is None or n < high)]
+        expected[i] = (sum(own), len(own), 2 * sum(own), len(own))
+    assert {r.id: (r.produced_total, r.anomaly_total, r.temperature_total, r.log_count) for r in got} == expected
+    assert len(got) == len(orders)
+
+
+def test_stored_blocks_take_one_row_per_second_and_a_busy_device_several_tasks(spark):
+    rows = [("a", datetime(2026, 3, day, hour), 1, 0, 30) for day in range(1, 29) for hour in range(24)] * 2
+    readings = spark.createDataFrame(rows, "device_id string, event_time timestamp_ntz, produced int, anomalies int, temperature int")
+    blocks = spans.time_blocks(readings)
+    assert blocks.count() == 28 * 24
+    assert blocks._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 1
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        assert blocks.selectExpr("spark_partition_id() AS task").distinct().count() > 1
+    finally:
+        spark.conf.set(merge, before)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().optimizedPlan().toString()
 
